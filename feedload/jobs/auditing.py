@@ -57,3 +57,38 @@ def foreign_key_report(spark: SparkSession, folder: str) -> DataFrame:
         part = foreign_key_summary(tables[child], child, col, tables[parent], key)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the landed tables as views of their names.
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS table_name, 'PRIMARY_KEY' AS rule, '{pk}' AS column_name, CAST({pk} AS VARCHAR) AS value,
+  count(*) AS n_rows FROM {t} WHERE {pk} IS NOT NULL GROUP BY {pk} HAVING count(*) > 1"""
+        for t, (pk, _) in PROPERTY_TABLES.items()
+    ]
+    + [
+        f"""SELECT '{t}' AS table_name, 'NOT_NULL' AS rule, '{c}' AS column_name, CAST({pk} AS VARCHAR) AS value,
+  count(*) AS n_rows FROM {t} WHERE {c} IS NULL GROUP BY {pk}"""
+        for t, (pk, cols) in PROPERTY_TABLES.items()
+        for c in cols
+    ]
+    + [
+        f"""SELECT '{child}' AS table_name, 'FOREIGN_KEY' AS rule, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value,
+  count(*) AS n_rows FROM {child}
+  WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)
+  GROUP BY {col}"""
+        for child, col, parent, key in PROPERTY_FOREIGN_KEYS
+    ]
+)
+
+FOREIGN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS table_name, '{col}' AS column_name, count({col}) AS n_children,
+  count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS n_orphans,
+  count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL
+                                  AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS n_missing_values,
+  count(*) FILTER (WHERE {col} IS NULL) AS n_null
+FROM {child}"""
+    for child, col, parent, key in PROPERTY_FOREIGN_KEYS
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.jobs import sqltext as sq
 from feedload.operators.quality import (
     REASON,
     clean_feed,
@@ -117,3 +118,79 @@ __all__ = [
     "client_file_heads",
     "typed_name",
 ]
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the landed tables as views of their names.
+
+NORMALIZED_CLIENT_RECORDS_SQL = f"""
+SELECT file_name, line_no, {", ".join(f"{sq.norm(f)} AS {f}" for f in CLIENT.field_names)}
+FROM feed_client
+"""
+
+PRODUCT_COMPLETENESS_SQL = f"""
+WITH n AS ({sq.normalized("feed_product", PRODUIT)})
+SELECT file_name, line_no,
+  ({" + ".join(f"CAST({f} IS NULL AS INTEGER)" for f in PRODUIT.field_names)}) = 0 AS complete,
+  CAST({" + ".join(f"CAST({f} IS NULL AS INTEGER)" for f in PRODUIT.field_names)} AS INTEGER) AS n_missing
+FROM n
+"""
+
+CLIENT_COMPLETENESS_SQL = f"""
+WITH n AS ({sq.normalized("feed_client", CLIENT)})
+SELECT file_name, line_no, NOT ({" OR ".join(f"{f} IS NULL" for f in CLIENT.required_fields)}) AS complete
+FROM n
+"""
+
+CLIENT_POSTAL_CODES_SQL = f"""
+SELECT file_name, line_no, {sq.norm("cd_postal_client")} AS cd_postal_client FROM feed_client
+"""
+
+CONFORMED_SALES_SQL = f"""
+WITH n AS ({sq.normalized("feed_sale", VENTE)}),
+t AS (SELECT *, {sq.typed_select(VENTE)} FROM n)
+SELECT file_name, line_no, id_vente, cd_produit, t_dt_vente AS dt_vente, id_client,
+  t_qte_vente AS qte_vente, t_prix_achat AS prix_achat, t_prix_vente AS prix_vente,
+  CASE WHEN (dt_vente IS NOT NULL AND t_dt_vente IS NULL) OR (qte_vente IS NOT NULL AND t_qte_vente IS NULL)
+         OR (prix_achat IS NOT NULL AND t_prix_achat IS NULL) OR (prix_vente IS NOT NULL AND t_prix_vente IS NULL)
+       THEN 'BAD_TYPE'
+       WHEN length(id_vente) > 50 OR length(cd_produit) > 50 OR length(id_client) > 50 THEN 'TOO_LONG' END AS status
+FROM t
+"""
+
+MALFORMED_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS feed, file_name, line_no, extra_fields FROM {s.source_table} WHERE extra_fields IS NOT NULL"
+    for s in FEEDS
+)
+
+CLEANED_CLIENTS_SQL = f"""
+SELECT file_name, line_no, batch_day, {", ".join(CLIENT.field_names)}, reason
+FROM ({sq.cleaned("feed_client", CLIENT)})
+"""
+
+CLEANED_PRODUCTS_SQL = f"""
+SELECT file_name, line_no, batch_day, cd_produit, nom_produit, t_prix_achat_produit AS prix_achat_produit,
+  t_prix_vente_produit AS prix_vente_produit, cd_sous_categorie, reason
+FROM ({sq.cleaned("feed_product", PRODUIT)})
+"""
+
+CLEANED_SALES_SQL = f"""
+SELECT file_name, line_no, batch_day, id_vente, cd_produit, t_dt_vente AS dt_vente, id_client,
+  t_qte_vente AS qte_vente, t_prix_achat AS prix_achat, t_prix_vente AS prix_vente, reason
+FROM ({sq.cleaned("feed_sale", VENTE)})
+"""
+
+SALES_DUPLICATE_GROUPS_SQL = f"""
+WITH n AS ({sq.normalized("feed_sale", VENTE)}),
+g AS (
+  SELECT *, FIRST_VALUE(file_name) OVER w AS kept_file_name, FIRST_VALUE(line_no) OVER w AS kept_line_no,
+    ROW_NUMBER() OVER w AS rn
+  FROM n
+  WINDOW w AS (PARTITION BY batch_day, {", ".join(VENTE.field_names)} ORDER BY file_name, line_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT file_name, line_no, rn > 1 AS is_duplicate, kept_file_name, kept_line_no FROM g
+"""
+
+CLIENT_FILE_HEADS_SQL = f"""
+SELECT file_name, line_no, {", ".join(CLIENT.field_names)} FROM feed_client WHERE line_no <= 5
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload.jobs.common import LAST_DAY, fresh_store, full_store
+from feedload.jobs import sqltext as sq
 from feedload.operators.integrity import ORPHAN_PARENT, check_foreign_keys, parent_first_days
 from feedload.operators.merge import (
     OUTCOME,
@@ -214,3 +215,20 @@ def stamped_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales records, typed, with file name, batch time and job name."""
     cleaned = clean_feed(read_feed_table(spark, folder, VENTE), VENTE)
     return add_audit_columns(cleaned.where(F.col(REASON).isNull()), VENTE)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the landed tables as views of their names.
+
+STAMPED_CLIENTS_SQL = f"""
+SELECT {", ".join(CLIENT.field_names)}, file_name AS lb_nom_fichier, CAST(batch_day AS TIMESTAMP) AS dt_insertion,
+  1 AS bl_ligne_active, 'CLIENT' AS lb_job_name
+FROM ({sq.cleaned("feed_client", CLIENT)}) WHERE reason IS NULL
+"""
+
+STAMPED_SALES_SQL = f"""
+SELECT id_vente, cd_produit, t_dt_vente AS dt_vente, id_client, t_qte_vente AS qte_vente, t_prix_achat AS prix_achat,
+  t_prix_vente AS prix_vente, file_name AS lb_nom_fichier, CAST(batch_day AS TIMESTAMP) AS dt_insertion,
+  'VENTE' AS lb_job_name
+FROM ({sq.cleaned("feed_sale", VENTE)}) WHERE reason IS NULL
+"""

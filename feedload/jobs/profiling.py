@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.jobs import sqltext as sq
 from feedload.operators.profile import field_profile, file_shape, incomplete_rows, inferred_types, null_counts
 from feedload.operators.quality import normalize_missing
 from feedload.retail import CLIENT, FEEDS, VENTE
@@ -54,3 +55,53 @@ def approximate_distinct_profiles(spark: SparkSession, folder: str) -> DataFrame
     standard deviation) in one pass, and the exact record count."""
     prof = _all_feeds(spark, folder, exact=False)
     return prof.select("feed", "column_name", F.col("n_distinct").cast("double").alias("approx_distinct"), "n_records")
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the landed tables as views of their names.
+
+SALES_FILE_SHAPES_SQL = """
+SELECT file_name, min(batch_day) AS batch_day, count(*) AS n_records, CAST(7 AS INTEGER) AS n_columns
+FROM feed_sale GROUP BY file_name
+"""
+
+SALES_FIELD_TYPES_SQL = f"""
+WITH n AS ({sq.normalized("feed_sale", VENTE)})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS column_name,
+  CASE WHEN count({f}) = 0 THEN 'string'
+       WHEN count(*) FILTER (WHERE {f} IS NOT NULL AND NOT (regexp_full_match({f}, '[+-]?[0-9]+')
+                                                        AND TRY_CAST({f} AS BIGINT) IS NOT NULL)) = 0 THEN 'long'
+       WHEN count(*) FILTER (WHERE {f} IS NOT NULL
+                             AND NOT regexp_full_match({f}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) = 0 THEN 'double'
+       ELSE 'string' END AS inferred_type,
+  count({f}) AS n_non_null
+FROM n"""
+    for f in VENTE.field_names
+)
+
+CLIENT_NULL_COUNTS_SQL = f"""
+WITH n AS ({sq.normalized("feed_client", CLIENT)})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS column_name, count(*) FILTER (WHERE {f} IS NULL) AS n_missing FROM n" for f in CLIENT.field_names
+)
+
+INCOMPLETE_CLIENTS_SQL = f"""
+WITH n AS ({sq.normalized("feed_client", CLIENT)}),
+m AS (SELECT file_name, line_no,
+        CAST({" + ".join(f"CAST({f} IS NULL AS INTEGER)" for f in CLIENT.field_names)} AS INTEGER) AS n_missing
+      FROM n)
+SELECT * FROM m WHERE n_missing > 0
+"""
+
+FEED_PROFILES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (WITH n AS ({sq.normalized(s.source_table, s)})
+""" + "\nUNION ALL\n".join(
+        f"""SELECT '{s.name}' AS feed, '{f}' AS column_name, count(*) AS n_records,
+  count(*) FILTER (WHERE {f} IS NULL) AS n_missing, count(DISTINCT {f}) AS n_distinct,
+  CAST(max(length({f})) AS INTEGER) AS max_length FROM n"""
+        for f in s.field_names
+    )
+    + ")"
+    for s in FEEDS
+)

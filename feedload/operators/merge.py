@@ -178,24 +178,25 @@ def classify_versions(winners: DataFrame, prior_active: DataFrame, spec: FeedSpe
     return labelled.where(F.col("__src") == 1).select("__row.*", OUTCOME)
 
 
-def next_versions(prior_active: DataFrame, inserted: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """The dimension's active rows and newly deactivated rows after inserting ``inserted``.
+def next_versions(prior_active: DataFrame, inserted: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The dimension's rows that a merge writes: its active rows and newly deactivated rows.
 
     Among the prior active rows and the inserted rows (stored-row shape), the latest version of
-    each key is active; every other one is deactivated on the day of the version that follows
-    it (column ``expired_on``).
+    each key is active (``kind`` = current); every other one is deactivated on the day of the
+    version that follows it (``kind`` = expired, column ``expired_on``).
     """
     cols = stored_columns(spec)
     both = prior_active.select(*cols).unionByName(inserted.select(*cols))
     w = Window.partitionBy(*spec.key).orderBy(F.col(DT_INSERTION))
-    nxt = both.withColumn("__next", F.to_date(F.lead(DT_INSERTION).over(w)))
-    current = nxt.where(F.col("__next").isNull()).withColumn(BL_LIGNE_ACTIVE, F.lit(1)).select(*cols)
-    expired = (
-        nxt.where(F.col("__next").isNotNull())
-        .withColumn(BL_LIGNE_ACTIVE, F.lit(0))
-        .select(*cols, F.col("__next").alias("expired_on"))
+    nxt = F.to_date(F.lead(DT_INSERTION).over(w))
+    out = both.withColumn("expired_on", nxt)
+    active = F.col("expired_on").isNull()
+    return out.withColumns(
+        {
+            BL_LIGNE_ACTIVE: F.when(active, F.lit(1)).otherwise(F.lit(0)),
+            "kind": F.when(active, F.lit("current")).otherwise(F.lit("expired")),
+        }
     )
-    return current, expired
 
 
 def as_of(table: DataFrame, spec: FeedSpec, day) -> DataFrame:

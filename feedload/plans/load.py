@@ -101,6 +101,7 @@ def classify_batch(
     records: DataFrame,
     days: list[dt.date],
     tokens: Iterable[str] | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Every record of the batch with its one outcome: a reject reason, or NEW, CHANGED,
     UNCHANGED (dimensions) or NEW, SKIPPED (fact), against the store before ``days[0]``."""
@@ -118,7 +119,8 @@ def classify_batch(
     rejected = checked.where(F.col(REASON).isNotNull()).withColumn(OUTCOME, F.col(REASON))
     survivors = checked.where(F.col(REASON).isNull())
     if spec.is_dimension:
-        labelled = classify_versions(survivors, prior_active(store, spec, days[0]), spec)
+        prior = prior if prior is not None else prior_active(store, spec, days[0])
+        labelled = classify_versions(survivors, prior, spec)
     else:
         stored = store.read_fact(spec, before=days[0])
         labelled = classify_fact(survivors, stored, spec, many_days=len(days) > 1)
@@ -138,7 +140,8 @@ def load_feed(
     step = on_step or (lambda name: None)
     started = time.monotonic()
     spark = store.spark
-    classified = classify_batch(store, spec, records, days, tokens)
+    prior = prior_active(store, spec, days[0]) if spec.is_dimension else None
+    classified = classify_batch(store, spec, records, days, tokens, prior)
     staging = store.path("_staging", f"run={run}", f"feed={spec.name}")
     classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -149,29 +152,25 @@ def load_feed(
 
     if spec.is_dimension:
         inserted = add_audit_columns(staged.where(F.col(OUTCOME).isin(NEW, CHANGED)), spec)
-        current, expired = next_versions(prior_active(store, spec, days[0]), inserted, spec)
-        store.write_dimension(run, spec, current, expired)
+        store.write_dimension(run, spec, next_versions(prior, inserted, spec))
     else:
         new = staged.where(F.col(OUTCOME) == NEW)
         store.write_fact(run, spec, add_audit_columns(new, spec).withColumn(BATCH_DAY, F.to_date("dt_insertion")))
     step(f"{spec.name}:table")
 
-    by_outcome = staged.groupBy(BATCH_DAY, OUTCOME).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(FILE_NAME).alias("n_files")
-    )
-    read = staged.groupBy(BATCH_DAY).agg(
-        F.lit(READ).alias(OUTCOME), F.count(F.lit(1)).alias("n"), F.count_distinct(FILE_NAME).alias("n_files")
-    )
-    counts = by_outcome.unionByName(read)
-    # Days of the run without any record still get a READ row, so the run owns them.
-    present = counts.select(BATCH_DAY).distinct()
-    empty_days = spark.createDataFrame([(d,) for d in days], "batch_day date").join(present, BATCH_DAY, "left_anti")
-    counts = counts.unionByName(
-        empty_days.select(BATCH_DAY, F.lit(READ).alias(OUTCOME), F.lit(0).cast("bigint").alias("n"),
-                          F.lit(0).cast("bigint").alias("n_files"))
-    )
+    # The report counts: one small aggregate of the staged batch, assembled on the driver
+    # (a few rows per day), so that the counts come from the very rows that were written.
+    counted = staged.groupBy(BATCH_DAY, OUTCOME).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(FILE_NAME).alias("files")
+    ).collect()
+    rows, read, files = [], {d: 0 for d in days}, {d: set() for d in days}
+    for r in counted:
+        rows.append((r[BATCH_DAY], r[OUTCOME], r["n"], len(r["files"])))
+        read[r[BATCH_DAY]] = read.get(r[BATCH_DAY], 0) + r["n"]
+        files.setdefault(r[BATCH_DAY], set()).update(r["files"])
+    rows += [(d, READ, n, len(files[d])) for d, n in read.items()]
     step(f"{spec.name}:commit")
-    store.commit(run, spec.name, counts.withColumnRenamed(OUTCOME, "outcome"), time.monotonic() - started)
+    store.commit(run, spec.name, rows, time.monotonic() - started)
     step(f"{spec.name}:done")
 
 

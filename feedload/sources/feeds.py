@@ -34,13 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     into many partitions and are returned unchanged, with no extra shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism and FILE_NAME in df.columns and LINE_NO in df.columns:
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    if FILE_NAME in df.columns and LINE_NO in df.columns:
         # Hash partitioning on the record identity spreads rows evenly without the sort that a
         # round-robin repartition needs to stay deterministic.
         return df.repartition(parallelism, FILE_NAME, LINE_NO)
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(parallelism)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -7,7 +7,7 @@ simply writes a new run.
 
 Layout under the store root::
 
-    <table>/run=<id>/kind=current/                      active rows of a dimension after the run
+    <table>/run=<id>/kind=current/expired_on=<null>/    active rows of a dimension after the run
     <table>/run=<id>/kind=expired/expired_on=<day>/     rows the run deactivated on that day
     ods_vente/run=<id>/batch_day=<day>/                 fact rows inserted by the batch of that day
     ods_rejet/run=<id>/feed=<FEED>/batch_day=<day>/     rejected records of that batch
@@ -163,17 +163,14 @@ class OdsStore:
             self._commits = Commits(rows)
         return self._commits
 
-    def commit(self, run: str, feed: str, counts: DataFrame, elapsed_s: float, n_files: int | None = None) -> None:
-        """Publish a run's batches of one feed. ``counts`` holds (batch_day, outcome, n) rows,
+    def commit(self, run: str, feed: str, rows: list[tuple], elapsed_s: float) -> None:
+        """Publish a run's batches of one feed. ``rows`` are (batch_day, outcome, n, n_files),
         including one ``READ`` row per processed day. One small file, written last."""
-        rows = counts.select(
-            F.col("batch_day").cast("date"),
-            F.col("outcome").cast("string"),
-            F.col("n").cast("bigint"),
-            F.lit(n_files).cast("bigint").alias("n_files"),
-            F.lit(float(elapsed_s)).alias("elapsed_s"),
+        data = [(d, o, int(n), None if f is None else int(f), float(elapsed_s)) for d, o, n, f in rows]
+        frame = self.spark.createDataFrame(
+            data, "batch_day date, outcome string, n bigint, n_files bigint, elapsed_s double"
         )
-        rows.coalesce(1).write.mode("overwrite").parquet(self.path("_commits", f"run={run}", f"feed={feed}"))
+        frame.coalesce(1).write.mode("overwrite").parquet(self.path("_commits", f"run={run}", f"feed={feed}"))
         self._commits = None
 
     def commit_purge(self, run: str, table: str) -> None:
@@ -187,13 +184,26 @@ class OdsStore:
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def _dimension_rows(self, spec: FeedSpec, runs: list[str]) -> DataFrame:
+        base = self.path(spec.target_table)
+        full = T.StructType(
+            stored_schema(spec).fields
+            + [
+                T.StructField("run", T.StringType()),
+                T.StructField("kind", T.StringType()),
+                T.StructField("expired_on", T.DateType()),
+            ]
+        )
+        return self.spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/run={r}" for r in runs])
+
     def read_current(self, spec: FeedSpec) -> DataFrame:
         """Active rows of a dimension: the snapshot of the latest committed run of its feed."""
         run = self.commits().latest_run(spec.name, spec.target_table)
         schema = stored_schema(spec)
         if run is None:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(self.path(spec.target_table, f"run={run}", "kind=current"))
+        rows = self._dimension_rows(spec, [run]).where(F.col("kind") == "current")
+        return rows.select(*[f.name for f in schema.fields])
 
     def read_expired(self, spec: FeedSpec) -> DataFrame:
         """Inactive rows of a dimension, each from the run that owns the day it was deactivated."""
@@ -201,41 +211,24 @@ class OdsStore:
         schema = stored_schema(spec)
         if not owners:
             return self._empty(schema)
-        runs = sorted(set(owners.values()))
-        base = self.path(spec.target_table)
-        full = T.StructType(
-            schema.fields
-            + [
-                T.StructField("run", T.StringType()),
-                T.StructField("kind", T.StringType()),
-                T.StructField("expired_on", T.DateType()),
-            ]
-        )
-        df = (
-            self.spark.read.schema(full)
-            .option("basePath", base)
-            .parquet(*[f"{base}/run={r}/kind=expired" for r in runs])
-        )
+        df = self._dimension_rows(spec, sorted(set(owners.values())))
         owned = [f"{r}|{d.isoformat()}" for d, r in owners.items()]
-        df = df.where(F.concat_ws("|", F.col("run"), F.col("expired_on").cast("string")).isin(owned))
+        df = df.where((F.col("kind") == "expired") & F.concat_ws("|", F.col("run"), F.col("expired_on").cast("string")).isin(owned))
         return df.select(*[f.name for f in schema.fields])
 
     def read_dimension(self, spec: FeedSpec) -> DataFrame:
         """Every stored row of a dimension, history included."""
         return self.read_current(spec).unionByName(self.read_expired(spec))
 
-    def write_dimension(self, run: str, spec: FeedSpec, current: DataFrame, expired: DataFrame) -> None:
-        """Write a run's active snapshot and the rows it deactivated (``expired_on`` column)."""
-        cols = stored_columns(spec)
-        current.select(*cols).write.mode("overwrite").parquet(
-            self.path(spec.target_table, f"run={run}", "kind=current")
-        )
+    def write_dimension(self, run: str, spec: FeedSpec, versions: DataFrame) -> None:
+        """Write a run's dimension rows in one job: ``kind`` is ``current`` for the active
+        snapshot and ``expired`` for rows the run deactivated on day ``expired_on``."""
         (
-            expired.select(*cols, "expired_on")
-            .repartition("expired_on")
+            versions.select(*stored_columns(spec), "kind", "expired_on")
+            .repartition("kind", "expired_on")
             .write.mode("overwrite")
-            .partitionBy("expired_on")
-            .parquet(self.path(spec.target_table, f"run={run}", "kind=expired"))
+            .partitionBy("kind", "expired_on")
+            .parquet(self.path(spec.target_table, f"run={run}"))
         )
 
     # ------------------------------------------------------------------ fact

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,11 +204,35 @@ def load_feeds(
             raise ValueError("days are required when records come from a callable source")
         wanted = sorted({as_date(d) for d in days})
     run = new_run_id()
-    for spec in sorted(feeds, key=lambda s: [f.name for f in FEEDS].index(s.name) if s.name in FEEDS_BY_NAME else 99):
-        todo = _days_to_load(store, spec, wanted, mode)
-        if not todo:
-            continue
-        load_feed(store, spec, source(spec, todo), todo, run, tokens, on_step)
+    ordered = sorted(feeds, key=lambda s: [f.name for f in FEEDS].index(s.name) if s.name in FEEDS_BY_NAME else 99)
+    root = store.root
+    futures: dict[str, Future] = {}
+
+    def load_one(spec: FeedSpec) -> None:
+        # A feed starts once the parents it checks against have committed; each task reads
+        # the commit records through its own store handle, after its parents finished.
+        for fk in spec.foreign_keys:
+            if fk.parent in futures:
+                futures[fk.parent].result()
+        own = OdsStore(spark, root)
+        todo = _days_to_load(own, spec, wanted, mode)
+        if todo:
+            load_feed(own, spec, source(spec, todo), todo, run, tokens, on_step)
+
+    # Independent chains of feeds (categories -> sub-categories -> products, client types ->
+    # clients) run as concurrent Spark jobs; the sales feed waits for both.
+    with ThreadPoolExecutor(max_workers=max(1, len(ordered))) as pool:
+        for spec in ordered:
+            futures[spec.name] = pool.submit(load_one, spec)
+        errors = []
+        for spec in ordered:
+            try:
+                futures[spec.name].result()
+            except BaseException as e:  # every chain finishes or fails before reporting
+                errors.append(e)
+    if errors:
+        raise errors[0]
+    store = OdsStore(spark, root)
     report = store.report([s.name for s in feeds], {s.name: s.target_table for s in feeds})
     return report.where(F.col(BATCH_DAY).isin(wanted))
 

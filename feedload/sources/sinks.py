@@ -21,7 +21,6 @@ def append_batches(rows: DataFrame, path: str, columns: Sequence[str], partition
         raise ValueError(f"rows lack columns {missing}")
     (
         rows.select(*columns, partition_by)
-        .repartition(partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

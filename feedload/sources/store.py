@@ -222,10 +222,13 @@ class OdsStore:
 
     def write_dimension(self, run: str, spec: FeedSpec, versions: DataFrame) -> None:
         """Write a run's dimension rows in one job: ``kind`` is ``current`` for the active
-        snapshot and ``expired`` for rows the run deactivated on day ``expired_on``."""
+        snapshot and ``expired`` for rows the run deactivated on day ``expired_on``.
+
+        Rows are written by the tasks that hold them, never regrouped by partition value: one
+        partition (the whole active snapshot, or a whole batch day) may be far too large for
+        a single task."""
         (
             versions.select(*stored_columns(spec), "kind", "expired_on")
-            .repartition("kind", "expired_on")
             .write.mode("overwrite")
             .partitionBy("kind", "expired_on")
             .parquet(self.path(spec.target_table, f"run={run}"))
@@ -259,7 +262,6 @@ class OdsStore:
         """Write a run's inserted fact rows, one folder per batch day."""
         (
             rows.select(*stored_columns(spec), "batch_day")
-            .repartition("batch_day")
             .write.mode("overwrite")
             .partitionBy("batch_day")
             .parquet(self.path(spec.target_table, f"run={run}"))
@@ -304,7 +306,6 @@ class OdsStore:
         """Write a run's rejects of one feed, one folder per batch day."""
         (
             rejects.select(*REJECT_COLUMNS, "batch_day")
-            .repartition("batch_day")
             .write.mode("overwrite")
             .partitionBy("batch_day")
             .parquet(self.path(REJECT_TABLE, f"run={run}", f"feed={feed}"))

@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.jobs import sqltext as sq
 from feedload.jobs.common import LAST_DAY, fresh_store, full_store
 from feedload.operators.integrity import active_uniqueness
+from feedload.operators.rejects import REJECT_MESSAGES
 from feedload.plans.load import REPLACE, load_feeds, report_by_feed
 from feedload.retail import CATEGORIE, CLIENT, DIMENSIONS, FEEDS, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
 from feedload.sources.feeds import batch_days
@@ -232,3 +234,70 @@ __all__ = [
     "product_rows",
     "load_timings",
 ]
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each job returns, over the landed tables as views of their names.
+# LOAD_WITH states the whole replay of every batch day as CTEs (see jobs.sqltext).
+
+LOAD_WITH = sq.load_with(FEEDS, REJECT_MESSAGES)
+
+ALL_DAYS_REPORT_SQL = LOAD_WITH + "SELECT batch_day, feed, outcome, n FROM report"
+ONE_DAY_REPORT_SQL = LOAD_WITH + f"SELECT batch_day, feed, outcome, n FROM report WHERE batch_day = DATE '{LAST_DAY}'"
+CATEGORY_HISTORY_SQL = LOAD_WITH + "SELECT * FROM categorie_rows"
+SUBCATEGORY_HISTORY_SQL = LOAD_WITH + "SELECT * FROM sous_categorie_rows"
+CLIENT_TYPE_HISTORY_SQL = LOAD_WITH + "SELECT * FROM type_client_rows"
+CLIENT_HISTORY_SQL = LOAD_WITH + "SELECT * FROM client_rows"
+PRODUCT_HISTORY_SQL = LOAD_WITH + "SELECT * FROM produit_rows"
+SALES_FACT_SQL = LOAD_WITH + "SELECT * FROM vente_rows"
+
+LOAD_REPORT_SQL = LOAD_WITH + """
+SELECT batch_day, feed, sum(n) AS records_read,
+  coalesce(sum(n) FILTER (WHERE outcome NOT IN ('NEW', 'CHANGED', 'UNCHANGED', 'SKIPPED')), 0) AS rejected,
+  coalesce(sum(n) FILTER (WHERE outcome = 'NEW'), 0) AS inserted,
+  coalesce(sum(n) FILTER (WHERE outcome = 'CHANGED'), 0) AS changed,
+  coalesce(sum(n) FILTER (WHERE outcome = 'UNCHANGED'), 0) AS unchanged,
+  coalesce(sum(n) FILTER (WHERE outcome = 'SKIPPED'), 0) AS skipped
+FROM report GROUP BY batch_day, feed
+"""
+
+_TABLE_ROWS = [(s.target_table, f"{s.name.lower()}_rows", s.is_dimension) for s in FEEDS]
+
+STORED_TABLE_COUNTS_SQL = LOAD_WITH + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, count(*) AS rows, "
+        + ("CAST(coalesce(sum(bl_ligne_active), 0) AS BIGINT)" if dim else "CAST(NULL AS BIGINT)")
+        + f" AS active_rows FROM {cte}"
+        for t, cte, dim in _TABLE_ROWS
+    ]
+    + ["SELECT 'ods_rejet' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS active_rows FROM rejects"]
+)
+
+TABLE_COUNTS_SQL = LOAD_WITH + "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {cte}" for t, cte, _ in _TABLE_ROWS]
+    + ["SELECT 'ods_rejet' AS table_name, count(*) AS n_rows FROM rejects"]
+)
+
+PURGED_COUNTS_SQL = LOAD_WITH + "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS n_deleted FROM {cte}" for t, cte, _ in _TABLE_ROWS]
+    + ["SELECT 'ods_rejet' AS table_name, count(*) AS n_deleted FROM rejects"]
+)
+
+ACTIVE_KEY_CHECK_SQL = LOAD_WITH + "\nUNION ALL\n".join(
+    f"""SELECT '{s.target_table}' AS table_name, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_keys,
+  CAST(sum(a) AS BIGINT) AS n_active, count(*) FILTER (WHERE a <> 1) AS n_bad
+FROM (SELECT {', '.join(s.key)}, count(*) AS n, sum(bl_ligne_active) AS a FROM {s.name.lower()}_rows GROUP BY {', '.join(s.key)})"""
+    for s in DIMENSIONS
+)
+
+CLIENTS_AS_OF_SQL = LOAD_WITH + f"""
+SELECT {', '.join(CLIENT.field_names)}, dt_insertion FROM (
+  SELECT *, max(dt_insertion) OVER (PARTITION BY id_client) AS latest
+  FROM client_rows WHERE dt_insertion <= TIMESTAMP '2024-03-08 00:00:00')
+WHERE dt_insertion = latest
+"""
+
+ACTIVE_PRODUCTS_SQL = LOAD_WITH + (
+    "SELECT cd_produit, prix_vente_produit, cd_sous_categorie FROM produit_rows WHERE bl_ligne_active = 1"
+)
+PRODUCT_ROWS_SQL = LOAD_WITH + "SELECT cd_produit, prix_vente_produit, dt_insertion, bl_ligne_active FROM produit_rows"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload.jobs.common import LAST_DAY, fresh_store, full_store
+from feedload.jobs.loading import LOAD_WITH
 from feedload.jobs import sqltext as sq
 from feedload.operators.integrity import ORPHAN_PARENT, check_foreign_keys, parent_first_days
 from feedload.operators.merge import (
@@ -232,3 +233,87 @@ SELECT id_vente, cd_produit, t_dt_vente AS dt_vente, id_client, t_qte_vente AS q
   'VENTE' AS lb_job_name
 FROM ({sq.cleaned("feed_sale", VENTE)}) WHERE reason IS NULL
 """
+
+# The merge of the last day, stated over the replay of every batch day (see jobs.sqltext):
+# B is the last day's merged client records, S the client table at the end of the day before.
+_B_CLIENTS = f"(SELECT * FROM client_rec WHERE batch_day = DATE '{LAST_DAY}' AND outcome IN ('NEW', 'CHANGED', 'UNCHANGED'))"
+_S_CLIENTS = f"""(SELECT {', '.join(stored_columns(CLIENT)[:-2])},
+    CASE WHEN dt_insertion = max(dt_insertion) OVER (PARTITION BY id_client) THEN 1 ELSE 0 END AS bl_ligne_active,
+    lb_job_name
+  FROM client_rows WHERE dt_insertion < TIMESTAMP '{LAST_DAY} 00:00:00')"""
+_PAIRS = f"{_B_CLIENTS} b JOIN {_S_CLIENTS} s ON b.id_client = s.id_client AND s.bl_ligne_active = 1"
+_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM s.{c}" for c in CLIENT.tracked)
+
+CLIENT_CHANGE_FLAGS_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_client,
+  list_filter([{', '.join(f"CASE WHEN b.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in CLIENT.tracked)}], lambda x: x IS NOT NULL)
+    AS changed_fields,
+  ({_DIFFERS}) AS changed
+FROM {_PAIRS}
+"""
+
+NEW_CLIENT_KEYS_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_client FROM {_B_CLIENTS} b
+WHERE b.id_client NOT IN (SELECT id_client FROM {_S_CLIENTS} WHERE bl_ligne_active = 1)
+"""
+
+CHANGED_CLIENTS_SQL = LOAD_WITH + f"SELECT b.file_name, b.line_no, b.id_client FROM {_PAIRS} WHERE {_DIFFERS}"
+
+_EXPIRED = f"""SELECT {', '.join(stored_columns(CLIENT)[:-2])},
+  CASE WHEN id_client IN (SELECT b.id_client FROM {_PAIRS} WHERE {_DIFFERS}) THEN 0 ELSE bl_ligne_active END AS bl_ligne_active,
+  lb_job_name
+FROM {_S_CLIENTS}"""
+
+EXPIRED_CLIENTS_SQL = LOAD_WITH + _EXPIRED
+
+CLIENTS_WITH_NEW_VERSIONS_SQL = LOAD_WITH + _EXPIRED + f"""
+UNION ALL
+SELECT {', '.join('b.' + c for c in CLIENT.field_names)}, b.file_name AS lb_nom_fichier,
+  CAST(b.batch_day AS TIMESTAMP) AS dt_insertion, 1 AS bl_ligne_active, 'CLIENT' AS lb_job_name
+FROM {_PAIRS} WHERE {_DIFFERS}
+"""
+
+CLIENTS_SIDE_BY_SIDE_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_client,
+  {', '.join(f"b.{c} AS {c}_fichier, s.{c} AS {c}_table" for c in CLIENT.tracked)}
+FROM {_PAIRS}
+"""
+
+MOVED_CLIENTS_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_client, b.ville_client, b.cd_postal_client FROM {_PAIRS}
+WHERE b.ville_client IS DISTINCT FROM s.ville_client OR b.cd_postal_client IS DISTINCT FROM s.cd_postal_client
+"""
+
+CLIENT_KEY_CONFLICTS_SQL = LOAD_WITH + """
+SELECT file_name, line_no, id_client, winner_file_name, winner_line_no FROM (
+  SELECT *, ROW_NUMBER() OVER w AS rn, FIRST_VALUE(file_name) OVER w AS winner_file_name,
+    FIRST_VALUE(line_no) OVER w AS winner_line_no
+  FROM client_o WHERE r2 IS NULL
+  WINDOW w AS (PARTITION BY batch_day, id_client ORDER BY file_name DESC, line_no DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+WHERE rn > 1
+"""
+
+_B_SALES = f"(SELECT * FROM vente_rec WHERE batch_day = DATE '{LAST_DAY}' AND outcome IN ('NEW', 'SKIPPED'))"
+_S_SALES = f"(SELECT * FROM vente_rows WHERE dt_insertion < TIMESTAMP '{LAST_DAY} 00:00:00')"
+
+SALES_KEY_MATCHES_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_vente, b.cd_produit, count(s.id_vente) AS n_matches, count(s.id_vente) > 0 AS matched
+FROM {_B_SALES} b LEFT JOIN {_S_SALES} s ON b.id_vente = s.id_vente AND b.cd_produit = s.cd_produit
+GROUP BY b.file_name, b.line_no, b.id_vente, b.cd_produit
+"""
+
+NEW_SALES_KEYS_SQL = LOAD_WITH + f"""
+SELECT b.file_name, b.line_no, b.id_vente, b.cd_produit FROM {_B_SALES} b
+WHERE NOT EXISTS (SELECT 1 FROM {_S_SALES} s WHERE s.id_vente = b.id_vente AND s.cd_produit = b.cd_produit)
+"""
+
+APPENDED_SALES_SQL = LOAD_WITH + "SELECT * FROM vente_rows"
+
+ORPHAN_PRODUCTS_SQL = LOAD_WITH + (
+    "SELECT file_name, line_no, cd_sous_categorie FROM produit_e WHERE r1 IS NULL AND orphan_column IS NOT NULL"
+)
+PRODUCTS_WITH_PARENT_SQL = LOAD_WITH + (
+    "SELECT file_name, line_no, cd_produit, cd_sous_categorie FROM produit_e WHERE r1 IS NULL AND orphan_column IS NULL"
+)
+SALES_PARENT_CHECK_SQL = LOAD_WITH + "SELECT file_name, line_no, orphan_parent AS failed_parent FROM vente_e WHERE r1 IS NULL"

@@ -37,6 +37,15 @@ MESSAGE_MALFORMED = "Données qui contiennent plus de champs que le schéma"
 MESSAGE_BAD_TYPE = "Données dont une valeur ne respecte pas son type"
 MESSAGE_TOO_LONG = "Données dont une valeur dépasse la longueur autorisée"
 MESSAGE_KEY_CONFLICT = "Données en conflit avec un enregistrement plus récent de même clé"
+REJECT_MESSAGES = {
+    MALFORMED: MESSAGE_MALFORMED,
+    NULL_VALUE: MESSAGE_NULL_VALUE,
+    BAD_TYPE: MESSAGE_BAD_TYPE,
+    TOO_LONG: MESSAGE_TOO_LONG,
+    DUPLICATE: MESSAGE_DUPLICATE,
+    ORPHAN: MESSAGE_ORPHAN,
+    KEY_CONFLICT: MESSAGE_KEY_CONFLICT,
+}
 
 
 def file_path(day: str | Column, file_name: str | Column) -> Column:

@@ -79,3 +79,23 @@ def test_full_load_equals_day_by_day_reference(spark, data_root, tmp_path):
     assert logged(r.asDict() for r in store.read_rejects().collect()) == logged(ref.rejects)
     report = store.report([f.name for f in FEEDS], {f.name: f.target_table for f in FEEDS}).collect()
     assert Counter({(r.batch_day, r.feed, r.outcome): r.n for r in report}) == ref.report
+
+
+def test_approximate_distinct_counts_are_within_ten_percent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    exact = {(r.feed, r.column_name): r.n_distinct for r in profiling.feed_profiles(spark, folder).collect()}
+    approx = profiling.approximate_distinct_profiles(spark, folder).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.feed, r.column_name)]
+        assert abs(r.approx_distinct - e) <= 0.1 * e + (1 if e < 1000 else 0), (r.feed, r.column_name, r.approx_distinct, e)
+
+
+def test_reject_rates_and_timings_come_from_the_load(spark, small):
+    from feedload.jobs import loading
+
+    assert compare(rejects.reject_rates(spark, small), small, rejects.REJECT_RATES_SQL) == []
+    timings = loading.load_timings(spark, small).collect()
+    assert {r.feed for r in timings} == {f.name for f in FEEDS} | {"TOTAL"}
+    total = [r for r in timings if r.feed == "TOTAL"][0]
+    assert total.seconds > 0 and total.records_read == sum(r.records_read for r in timings if r.feed != "TOTAL")

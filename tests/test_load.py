@@ -1,5 +1,7 @@
 """Load rules on small feeds built by the tests: history, changes, orphans, facts, reruns, stops."""
 
+# Every feed record in these tests is made up for the test: codes, names, cities and prices.
+
 from __future__ import annotations
 
 import json

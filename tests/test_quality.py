@@ -1,5 +1,7 @@
 """Record checks of one batch: reasons, their order, duplicates and key conflicts."""
 
+# Every feed record in these tests is made up for the test: codes, names, cities and prices.
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F

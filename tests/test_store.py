@@ -1,5 +1,7 @@
 """Store semantics: rewriting a batch's rejects replaces them, purging, by-batch appends."""
 
+# Every feed record in these tests is made up for the test: codes, names, cities and prices.
+
 from __future__ import annotations
 
 import datetime as dt

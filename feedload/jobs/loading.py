@@ -20,7 +20,7 @@ from feedload.operators.rejects import REJECT_MESSAGES
 from feedload.plans.load import REPLACE, load_feeds, report_by_feed
 from feedload.retail import CATEGORIE, CLIENT, DIMENSIONS, FEEDS, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
 from feedload.sources.feeds import batch_days
-from feedload.sources.store import REJECT_TABLE, OdsStore, new_run_id, stored_columns
+from feedload.sources.store import REJECT_TABLE, OdsStore, stored_columns
 from feedload.spec import BL_LIGNE_ACTIVE, DT_INSERTION
 
 
@@ -159,10 +159,7 @@ def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
     load_feeds(spark, folder, store)
     counts = stored_table_counts(store).select("table_name", F.col("rows").alias("n_deleted"))
     rows = counts.collect()  # seven rows, one per table
-    run = new_run_id()
-    for spec in FEEDS:
-        store.commit_purge(run, spec.target_table)
-    store.commit_purge(run, REJECT_TABLE)
+    store.create_tables([spec.target_table for spec in FEEDS] + [REJECT_TABLE])
     after = stored_table_counts(OdsStore(spark, store.root)).collect()
     if any(r["rows"] != 0 for r in after):
         raise RuntimeError("purge left rows behind")

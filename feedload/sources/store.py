@@ -180,6 +180,14 @@ class OdsStore:
         marker.coalesce(1).write.mode("overwrite").parquet(self.path("_commits", f"run={run}", f"feed={table}"))
         self._commits = None
 
+    def create_tables(self, tables) -> str:
+        """Create the given tables empty, replacing any content they have: one commit that
+        every reader honours. Returns the run id of the commit."""
+        run = new_run_id()
+        for table in tables:
+            self.commit_purge(run, table)
+        return run
+
     # ------------------------------------------------------------------ dimensions
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)

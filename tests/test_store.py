@@ -41,9 +41,7 @@ def test_purge_leaves_empty_tables_with_their_schema(spark, tmp_path):
     store = OdsStore(spark, f"{folder}/ods")
     load_feeds(spark, folder, store, feeds=[CATEGORIE])
     assert store.read_dimension(CATEGORIE).count() == 1 and store.read_rejects().count() == 1
-    run = new_run_id()
-    store.commit_purge(run, CATEGORIE.target_table)
-    store.commit_purge(run, REJECT_TABLE)
+    store.create_tables([CATEGORIE.target_table, REJECT_TABLE])
     after = OdsStore(spark, store.root)
     assert after.read_dimension(CATEGORIE).count() == 0 and after.read_rejects().count() == 0
     assert after.read_dimension(CATEGORIE).columns[:2] == ["cd_categorie", "lb_categorie"]

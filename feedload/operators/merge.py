@@ -210,24 +210,26 @@ def as_of(table: DataFrame, spec: FeedSpec, day) -> DataFrame:
 # ---------------------------------------------------------------------------- fact
 
 
-def classify_fact(survivors: DataFrame, stored_keys: DataFrame, spec: FeedSpec, many_days: bool) -> DataFrame:
+def classify_fact(survivors: DataFrame, stored_keys: DataFrame, spec: FeedSpec, many_days: bool = True) -> DataFrame:
     """Label each surviving fact record NEW or SKIPPED.
 
     A record is SKIPPED when its key is already stored, even if other values differ, or when
     its key first appears on an earlier day of the same run; all records of a new key on its
-    first day are NEW. ``stored_keys`` is only read for the key columns, and the comparison is
-    a semi/anti join, so stored rows are never multiplied.
+    first day are NEW.
+
+    The stored keys grow with the whole fact, so they only meet the batch's distinct keys, in a
+    left-semi join: the batch side is small, which lets Spark's runtime bloom filter prune the
+    stored-key scan before its shuffle, and the result (keys of the batch already stored) is
+    bounded by the batch. Everything after that joins batch-sized frames only.
     """
     key = list(spec.key)
-    keys = stored_keys.select(*key)
-    known = survivors.join(keys, key, "left_semi").withColumn(OUTCOME, F.lit(SKIPPED))
-    unknown = survivors.join(keys, key, "left_anti")
-    if many_days:
-        first = unknown.groupBy(*key).agg(F.min(BATCH_DAY).alias("__first"))
-        unknown = unknown.join(first, key, "inner")
-        unknown = unknown.withColumn(
-            OUTCOME, F.when(F.col(BATCH_DAY) == F.col("__first"), F.lit(NEW)).otherwise(F.lit(SKIPPED))
-        ).drop("__first")
-    else:
-        unknown = unknown.withColumn(OUTCOME, F.lit(NEW))
-    return known.unionByName(unknown)
+    flags = survivors.groupBy(*key).agg(F.min(BATCH_DAY).alias("__first"))
+    known = flags.select(*key).join(stored_keys.select(*key), key, "left_semi").withColumn("__known", F.lit(True))
+    flags = flags.join(known, key, "left")
+    out = survivors.join(flags, key, "inner")
+    outcome = (
+        F.when(F.col("__known"), F.lit(SKIPPED))
+        .when(F.col(BATCH_DAY) == F.col("__first"), F.lit(NEW))
+        .otherwise(F.lit(SKIPPED))
+    )
+    return out.withColumn(OUTCOME, outcome).drop("__first", "__known")

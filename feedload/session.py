@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     # Let adaptive execution replace a sort-merge join by a hash join when every measured
     # post-shuffle partition of the build side is below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Prune the growing side of a semi join (stored fact keys) with a bloom filter of the
+    # batch's keys before it is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",

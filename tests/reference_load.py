@@ -64,8 +64,9 @@ def read_records(folder: str, spec) -> list[dict]:
 class ReferenceLoad:
     """Loads the feeds of ``folder`` day by day; results in ``tables``, ``rejects``, ``report``."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, feeds=FEEDS):
         self.folder = folder
+        self.feeds = feeds
         self.tables: dict[str, list[dict]] = defaultdict(list)
         self.rejects: list[dict] = []
         self.report: Counter = Counter()
@@ -76,10 +77,10 @@ class ReferenceLoad:
         return {r[column] for r in self.tables[spec.target_table] if r["bl_ligne_active"] == 1}
 
     def run(self) -> "ReferenceLoad":
-        by_feed = {s.name: read_records(self.folder, s) for s in FEEDS}
+        by_feed = {s.name: read_records(self.folder, s) for s in self.feeds}
         days = sorted({r["batch_day"] for recs in by_feed.values() for r in recs})
         for day in days:
-            for spec in FEEDS:
+            for spec in self.feeds:
                 recs = sorted(
                     (r for r in by_feed[spec.name] if r["batch_day"] == day), key=lambda r: (r["file_name"], r["line_no"])
                 )

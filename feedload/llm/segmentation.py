@@ -318,7 +318,8 @@ def _log_inclusion(x: float) -> float:
 def _encode(vocab: Vocabulary, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text's place, sample, ids, log-prob, log inclusion chance) for a few texts."""
     words = [t.split(" ") for t in texts]
-    number, distinct = pd.factorize(np.array([w for ws in words for w in ws], object))
+    distinct: dict[str, int] = {}
+    number = np.array([distinct.setdefault(w, len(distinct)) for ws in words for w in ws])
     lattice = Lattice(vocab, list(distinct))
     many = lattice.parts[number]
     parts = np.repeat(lattice.first_part[number], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)

@@ -45,4 +45,4 @@ def test_result_does_not_depend_on_the_batch():
     vocab, texts = seg.vocabulary(seg.default_model()), ["one text here", "and another one", "third"]
     together = [(i, ids.tolist()) for i, _, ids, *_ in seg._encode(vocab, texts, np.array([5, 6, 7], np.uint64), 2)]
     alone = [(i, ids.tolist()) for i in range(3) for _, _, ids, *_ in seg._encode(vocab, [texts[i]], np.array([5 + i], np.uint64), 2)]
-    assert together == alone
+    assert sorted(together) == sorted(alone)

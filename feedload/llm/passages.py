@@ -24,6 +24,8 @@ from feedload.llm.staging import Staging
 
 WINDOW = 100
 ANCHOR = 20
+BYTES_AT_ONCE = 2_000_000
+CELL_SEGMENTS = 20_000
 BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -42,26 +44,42 @@ def _hashes(values: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def segments(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, ...] | None:
-    """(first window, number of windows, anchor's hash, segment's hash) of each segment of a text.
+def segments(text: np.ndarray, size: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """(document, first window, number of windows, anchor's hash, segment's hash) of all segments.
 
-    None for texts shorter than a window. Also gives the hashes of all windows, last.
+    ``text`` holds the bytes of some documents one after another, ``size`` their lengths.
+    Documents shorter than a window have none.
     """
+    empty = np.zeros(0, np.int64)
     if len(text) < window:
-        return None
-    values = BYTE_VALUES[np.frombuffer(text, np.uint8)]
+        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+    values = BYTE_VALUES[text]
     anchors, windows = _hashes(values, ANCHOR), _hashes(values, window)
     # The smallest anchor of each window and its first place, by doubling the stretch looked at.
-    width, reach, least, place = 1, window - ANCHOR + 1, anchors, np.arange(len(anchors))
+    width, reach, least, place = 1, window - ANCHOR + 1, anchors, np.arange(len(anchors), dtype=np.int32)
     while width < reach:
         step = min(width, reach - width)
         later = least[step:] < least[:-step]
         least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
         width += step
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    many = np.diff(np.append(first, len(place)))
+    ends = np.cumsum(size)
+    doc = np.repeat(np.arange(len(size)), size)[: len(place)]
+    within = np.arange(len(place)) + window <= ends[doc]
+    first = within.copy()
+    first[1:] &= (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
+    first = np.flatnonzero(first)
+    many = np.add.reduceat(within, first, dtype=np.int64) if len(first) else empty
     whole = _mix(windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[first + many - 1]) + many.astype(np.uint64)
-    return first, many, least[first], whole, windows
+    return doc[first], first - (ends - size)[doc[first]], many, least[first], whole
+
+
+def _some(texts: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """(which texts, their bytes, their lengths), a few at a time."""
+    data = [_encoded(t) for t in texts]
+    cuts = np.cumsum([len(d) + 1 for d in data]) // BYTES_AT_ONCE
+    for cut in np.unique(cuts):
+        which = slice(int(np.searchsorted(cuts, cut)), int(np.searchsorted(cuts, cut, "right")))
+        yield which, np.frombuffer(b"".join(data[which]), np.uint8), np.array([len(d) for d in data[which]])
 
 
 def _encoded(text: str | None) -> bytes:
@@ -86,30 +104,53 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                if found := segments(_encoded(text), window):
-                    first, many, anchor, whole, _ = found
-                    yield pd.DataFrame({"doc_id": doc, "start": first, "many": many, "anchor": anchor.view(np.int64), "hash": whole.view(np.int64)})
+            for which, text, size in _some(batch["text"]):
+                doc, first, many, anchor, whole = segments(text, size, window)
+                ids = batch["doc_id"].to_numpy()[which][doc]
+                yield pd.DataFrame({"doc_id": ids, "start": first, "many": many, "anchor": anchor.view(np.int64), "hash": whole.view(np.int64)})
 
     columns = "doc_id long, start int, many int, anchor long, hash long"
     all_ = staging.keep(docs.select("doc_id", "text").mapInPandas(cut, columns))
     repeated = staging.keep(_repeats(all_, staging))
 
-    # Anchors with different segments: take the first of each kind apart.
+    # Anchors with different segments: take the first of each kind apart into windows.
     kinds = staging.keep(all_.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "many")).alias("at")).select("anchor", "at.*"))
-    mixed = staging.keep(kinds.groupBy("anchor").count().where("count > 1").select("anchor"))
-    apart = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "many", "anchor")).alias("segments"))
+    staging.drop(all_)
+    mixed = staging.keep(kinds.groupBy("anchor").count().where("count > 1"))
+    cells = 1 + (mixed.agg(F.sum("count")).first()[0] or 0) // CELL_SEGMENTS
+    apart = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "many", "anchor", "count")).alias("segments"))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bytes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc, text, parts in zip(batch["doc_id"], batch["text"], batch["segments"]):
-                hashes = _hashes(BYTE_VALUES[np.frombuffer(_encoded(text), np.uint8)], window)
-                start, many, anchor = (np.array([p[k] for p in parts]) for k in ("start", "many", "anchor"))
-                at = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
-                yield pd.DataFrame({"doc_id": doc, "start": at, "many": 1, "anchor": np.repeat(anchor, many), "hash": hashes[at].view(np.int64)})
-
-    each = staging.keep(docs.select("doc_id", "text").join(apart, "doc_id").mapInPandas(windows, columns))
-    repeated = repeated.union(_repeats(each, staging))
+                data = _encoded(text)
+                rows += [(doc, p["start"], p["anchor"], p["count"], data[p["start"] : p["start"] + p["many"] + window - 1]) for p in parts]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "count", "data"])
+
+    def windows(rows: pd.DataFrame) -> pd.DataFrame:
+        size = rows["data"].map(len).to_numpy()
+        hashes = _hashes(BYTE_VALUES[np.frombuffer(b"".join(rows["data"]), np.uint8)], window)
+        many = size - window + 1
+        of, at = np.repeat(np.arange(len(rows)), many), np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        found = hashes[(np.cumsum(size) - size)[of] + at].view(np.int64)
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[of], "start": rows["start"].to_numpy()[of] + at, "many": 1, "anchor": rows["anchor"].to_numpy()[of], "hash": found})
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        """The windows of a cell that occur earlier in it."""
+        each = windows(rows)
+        order = np.lexsort((each["start"], each["doc_id"], each["hash"], each["anchor"]))
+        each = each.iloc[order]
+        same = (each["hash"].to_numpy()[1:] == each["hash"].to_numpy()[:-1]) & (each["anchor"].to_numpy()[1:] == each["anchor"].to_numpy()[:-1])
+        return each.loc[np.concatenate([[False], same]), ["doc_id", "start", "many"]]
+
+    parts = staging.keep(docs.select("doc_id", "text").join(apart, "doc_id").mapInPandas(bytes_of, "doc_id long, start int, anchor long, count long, data binary"))
+    staging.drop(kinds)
+    cell = F.pmod(F.xxhash64("anchor"), F.lit(cells))
+    few = parts.where(F.col("count") <= CELL_SEGMENTS).groupBy(cell.alias("cell")).applyInPandas(settle, "doc_id long, start int, many int")
+    # An anchor with more segments than fit one task: its windows are compared by a distributed aggregate.
+    large = parts.where(F.col("count") > CELL_SEGMENTS).mapInPandas(lambda batches: map(windows, filter(len, batches)), columns)
+    repeated = staging.keep(repeated.union(few).union(_repeats(large, staging)))
     spans = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "many")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from feedload.llm import passages
 
 
@@ -22,7 +24,9 @@ def plain(texts: list[tuple[int, bytes]], window: int) -> dict[int, tuple]:
     return out
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("cell_segments", [20_000, 3])
+def test_equals_brute_force(spark, monkeypatch, cell_segments):
+    monkeypatch.setattr(passages, "CELL_SEGMENTS", cell_segments)
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdeéß", k=rng.randint(2, 7)))
     shared = [" ".join(word() for _ in range(n)) for n in (14, 25, 40, 200)]

@@ -104,9 +104,9 @@ def first_in_group(
 
     Groups compare null-safe, so missing equals missing. The group's first row comes from an
     aggregate of ``min(struct(order_cols))``, which is combined map-side before the shuffle, and
-    is joined back on the group columns. A group holding millions of identical rows therefore
-    never lands in one task: the aggregate is partial, and adaptive execution splits the skewed
-    side of the join. A ``row_number`` window would sort the whole hot group in one task.
+    is joined back on the group columns; a ``row_number`` window would sort each group instead.
+    The rows of a hot group still meet in one task of the join, as adaptive execution can't split
+    a join whose other side is an aggregate.
     """
     pick = F.max if last else F.min
     # One struct column as the group key: struct equality treats null fields as equal, so the

@@ -58,7 +58,7 @@ RecordSource = Callable[[FeedSpec, list[dt.date]], DataFrame]
 
 
 class OutOfOrderLoad(ValueError):
-    """A batch day older than the feed's latest loaded day was requested."""
+    """A batch day older than the feed's latest loaded day was requested, or has new files."""
 
 
 def landed_tables(spark: SparkSession, folder: str) -> RecordSource:
@@ -96,6 +96,26 @@ def _days_to_load(store: OdsStore, spec: FeedSpec, days: list[dt.date], mode: st
     return todo
 
 
+def _day_with_late_files(store: OdsStore, spec: FeedSpec, source: RecordSource, days: list[dt.date]) -> list[dt.date]:
+    """The latest loaded day, if files came in after it was loaded; it must be loaded again.
+
+    Later days were decided without the files of an older day, so those are refused, not
+    dropped. So is a source that no longer has the day's earlier files.
+    """
+    owners = store.commits().owners(spec.name, spec.target_table)
+    known = [d for d in days if d in owners]
+    if not known:
+        return []
+    loaded = store.read_classified(spec, known).select(BATCH_DAY, FILE_NAME).distinct().withColumn("was", F.lit(True))
+    given = source(spec, known).select(BATCH_DAY, FILE_NAME).distinct().withColumn("is", F.lit(True))
+    files = loaded.join(given, [BATCH_DAY, FILE_NAME], "full").groupBy(BATCH_DAY)
+    counts = files.agg(F.count("*").alias("n"), F.count("was").alias("was"), F.count("is").alias("is"))
+    late = {r[BATCH_DAY]: r["is"] == r["n"] for r in counts.where("n > was").collect()}
+    if late and (set(late) != {max(owners)} or not all(late.values())):
+        raise OutOfOrderLoad(f"{spec.name}: files arrived for {min(late)}, which is already loaded; load that day and all later ones again")
+    return sorted(late)
+
+
 def classify_batch(
     store: OdsStore,
     spec: FeedSpec,
@@ -216,6 +236,8 @@ def load_feeds(
                 futures[fk.parent].result()
         own = OdsStore(spark, root)
         todo = _days_to_load(own, spec, wanted, mode)
+        if mode == RESUME:
+            todo = _day_with_late_files(own, spec, source, wanted) + todo
         if todo:
             load_feed(own, spec, source(spec, todo), todo, run, tokens, on_step)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import day, file_of, write_landed
-from feedload.plans.load import REPLACE, load_feeds
+from feedload.plans.load import REPLACE, OutOfOrderLoad, load_feeds
 from feedload.retail import CATEGORIE, CLIENT, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
 from feedload.sources.store import OdsStore
 
@@ -179,3 +179,17 @@ def test_out_of_order_day_is_refused(spark, folder):
     load_feeds(spark, folder, store, days=[day(5)], feeds=[CATEGORIE])
     with pytest.raises(ValueError):
         load_feeds(spark, folder, OdsStore(spark, store.root), days=[day(4)], feeds=[CATEGORIE])
+
+
+def test_late_files_reload_the_latest_day_and_are_refused_for_older_ones(spark, folder):
+    record = lambda d, n: (file_of(TYPE_CLIENT, day(d), n), 1, day(d), f"T{d}{n}", "label")
+    keys = lambda: sorted(r[0] for r in OdsStore(spark, f"{folder}/ods").read_dimension(TYPE_CLIENT).select("cd_type_client").collect())
+    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(5, 0)])
+    load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
+    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(5, 0), record(5, 1)])
+    load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
+    assert keys() == ["T40", "T50", "T51"]
+    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(4, 1), record(5, 0), record(5, 1)])
+    with pytest.raises(OutOfOrderLoad):
+        load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
+    assert keys() == ["T40", "T50", "T51"]

@@ -23,7 +23,8 @@ def test_round_trip_and_distinct_samples(spark):
         by_doc.setdefault(r.doc_id, []).append(tuple(r.pieces))
     assert all(len(set(p)) == len(p) for i, p in by_doc.items() if i != 4)
     assert len(by_doc[4]) == 6 and len(set(by_doc[4])) == 3
-    assert [len(by_doc[i]) for i in (5, 6, 7, 8)] == [3] * 4 and by_doc[0] == by_doc[1] == [(by_doc[1][0][0],)]
+    # The third way to write text 5 is rarer than LEAST_CHANCE; text 7 has one way only.
+    assert [len(by_doc[i]) for i in (5, 6, 7, 8)] == [2, 3, 1, 3] and by_doc[0] == by_doc[1] == [(by_doc[1][0][0],)]
     assert seg.encode(docs.limit(0), model).collect() == []
 
 

@@ -7,6 +7,7 @@ the expected tokens per domain, sum of rate x tokens x probability, meet the tar
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,8 @@ from feedload.llm.staging import Staging
 
 FEATURES = 1 << 14
 LABELLED_ROWS = 20_000
-ROUNDS = 40
+ROUNDS = 20
+LEAST_MISS = 1e-3  # of the tokens of the whole mix
 
 
 def _features(docs: DataFrame) -> DataFrame:
@@ -51,28 +53,43 @@ def fit_rates(members: DataFrame, targets: list[float], rounds: int = ROUNDS) ->
 
     ``targets`` are tokens per domain, in the order of the posteriors. Projected gradient: all
     rates start at 1; each round sums the expected tokens per domain over the cluster, and
-    every rate moves against the misses of its domains and stops at 0. A rate follows from the
-    misses of all rounds and the document's own posterior, so rounds exchange a few sums only.
-    Domains no document belongs to stay at 0 whatever their target.
+    every rate moves against the misses and stops at 0. Misses are measured by the inverse of
+    the domains' overlap (the tokens each two of them share); in that measure a step of 1 is the
+    largest that always converges, and the first one alone meets the targets if no rate stops at
+    0. Later rounds carry on in the direction of the last one (Nesterov's momentum), which halves
+    their number where targets can only be approached, such as 0 for a domain every document
+    has a trace of. A rate follows from the steps of all rounds and the document's own
+    posterior, so rounds exchange a few sums only. Domains no document belongs to stay at 0
+    whatever their target.
     """
     domains = range(len(targets))
+    if not targets:
+        return members.withColumn("rate", F.lit(1.0))
 
-    def rate(steps: list[list[float]]) -> Column:
+    def rate(steps: list[list[float]], ahead: bool = False) -> Column:
+        """The rate after ``steps``, or the point ahead of it where the next misses are taken."""
         if not steps:
             return F.lit(1.0)
         moves = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-        along = lambda s: sum((s[k] * F.col("posterior")[k] for k in domains), F.lit(0.0))
-        return F.aggregate(moves, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - along(s)))
+        start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
+
+        def move(at: Column, step: Column) -> Column:
+            rate = F.greatest(F.lit(0.0), at.ahead - sum((step[k] * F.col("posterior")[k] for k in domains), F.lit(0.0)))
+            return F.struct(rate.alias("rate"), (rate + step[len(targets)] * (rate - at.rate)).alias("ahead"))
+
+        return F.aggregate(moves, start, move, lambda at: at.ahead if ahead else at.rate)
 
-    steps: list[list[float]] = []
     weight = [F.col("tokens") * F.col("posterior")[k] for k in domains]
-    natural = members.agg(*[F.sum(w) for w in weight]).first() if targets else []
-    for _ in range(rounds if targets else 0):
-        reached = members.withColumn("_rate", rate(steps)).agg(*[F.sum(F.col("_rate") * w) for w in weight]).first()
-        misses = [((got or 0.0) - want) / all_ if all_ else 0.0 for got, want, all_ in zip(reached, targets, natural)]
-        if max(map(abs, misses)) < 1e-3:
+    shared = members.agg(*[F.sum(weight[j] * F.col("posterior")[k]) for j in domains for k in domains]).first()
+    overlap = np.array([s or 0.0 for s in shared]).reshape(len(targets), -1)
+    inverse = np.linalg.pinv(overlap, hermitian=True)
+    reached, steps = overlap.sum(axis=1), []  # a document's posteriors add up to 1
+    for done in range(rounds):
+        missed = np.where(overlap.any(axis=1), reached - np.array(targets), 0.0)
+        if np.abs(missed).max() <= LEAST_MISS * sum(targets):
             break
-        steps.append(misses)
+        steps.append([*(inverse @ missed).tolist(), done / (done + 3)])
+        reached = np.array([s or 0.0 for s in members.agg(*[F.sum(rate(steps, ahead=True) * w) for w in weight]).first()])
     return members.withColumn("rate", rate(steps))
 
 

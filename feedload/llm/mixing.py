@@ -51,46 +51,39 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, labelled_rows: int = L
 def fit_rates(members: DataFrame, targets: list[float], rounds: int = ROUNDS) -> DataFrame:
     """``members`` (tokens, posterior) with rate added: nonnegative, least squares to ``targets``.
 
-    ``targets`` are tokens per domain, in the order of the posteriors. Projected gradient: all
-    rates start at 1; each round sums the expected tokens per domain over the cluster, and
-    every rate moves against the misses and stops at 0. Misses are measured by the inverse of
-    the domains' overlap (the tokens each two of them share); in that measure a step of 1 is the
-    largest that always converges, and the first one alone meets the targets if no rate stops at
-    0. Later rounds carry on in the direction of the last one (Nesterov's momentum), which halves
-    their number where targets can only be approached, such as 0 for a domain every document
-    has a trace of. A rate follows from the steps of all rounds and the document's own
-    posterior, so rounds exchange a few sums only. Domains no document belongs to stay at 0
-    whatever their target.
+    ``targets`` are tokens per domain, in the order of the posteriors. Projected gradient with
+    lazy projection: the gradient steps add up, and a rate is 1 less its domains' summed steps,
+    or 0 where that is negative. So a rate follows from one number per domain and the document's
+    own posterior, and a round exchanges a few sums only, however many rounds went before.
+
+    Misses are measured by the inverse of the domains' overlap (the tokens each two of them
+    share). In that measure a step of 1 is the largest that always converges, and the first one
+    alone meets the targets if no rate stops at 0. Later rounds carry on in the direction of the
+    last one (Nesterov's momentum), for targets that can only be approached, such as 0 for a
+    domain every document has a trace of. Domains no document belongs to stay at 0.
     """
     domains = range(len(targets))
-    if not targets:
-        return members.withColumn("rate", F.lit(1.0))
-
-    def rate(steps: list[list[float]], ahead: bool = False) -> Column:
-        """The rate after ``steps``, or the point ahead of it where the next misses are taken."""
-        if not steps:
-            return F.lit(1.0)
-        moves = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-        start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
 
-        def move(at: Column, step: Column) -> Column:
-            rate = F.greatest(F.lit(0.0), at.ahead - sum((step[k] * F.col("posterior")[k] for k in domains), F.lit(0.0)))
-            return F.struct(rate.alias("rate"), (rate + step[len(targets)] * (rate - at.rate)).alias("ahead"))
-
-        return F.aggregate(moves, start, move, lambda at: at.ahead if ahead else at.rate)
+    def rate(steps: np.ndarray) -> Column:
+        against = sum((float(steps[k]) * F.col("posterior")[k] for k in domains), F.lit(0.0))
+        return F.greatest(F.lit(0.0), 1.0 - against)
 
+    if not targets:
+        return members.withColumn("rate", F.lit(1.0))
     weight = [F.col("tokens") * F.col("posterior")[k] for k in domains]
     shared = members.agg(*[F.sum(weight[j] * F.col("posterior")[k]) for j in domains for k in domains]).first()
     overlap = np.array([s or 0.0 for s in shared]).reshape(len(targets), -1)
     inverse = np.linalg.pinv(overlap, hermitian=True)
-    reached, steps = overlap.sum(axis=1), []  # a document's posteriors add up to 1
+    reached = overlap.sum(axis=1)  # a document's posteriors add up to 1
+    steps = ahead = np.zeros(len(targets))
     for done in range(rounds):
         missed = np.where(overlap.any(axis=1), reached - np.array(targets), 0.0)
         if np.abs(missed).max() <= LEAST_MISS * sum(targets):
             break
-        steps.append([*(inverse @ missed).tolist(), done / (done + 3)])
-        reached = np.array([s or 0.0 for s in members.agg(*[F.sum(rate(steps, ahead=True) * w) for w in weight]).first()])
-    return members.withColumn("rate", rate(steps))
+        before, steps = steps, ahead + inverse @ missed
+        ahead = steps + done / (done + 3) * (steps - before)
+        reached = np.array([s or 0.0 for s in members.agg(*[F.sum(rate(ahead) * w) for w in weight]).first()])
+    return members.withColumn("rate", rate(ahead))
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], whole: str | None = None, headroom: float = 1.0) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from feedload.spec import DECIMAL, INTEGER, TEXT, TIMESTAMP, Field
 
 # Optional sign, at most 14 integer digits (decimal(18,4)), optionally '.' and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]+)?\z"
 # Optional sign and digits; the range check is the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # yyyy-MM-dd HH:mm:ss with a plausible clock; the calendar check is make_timestamp_ntz.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 # Optional sign, digits, optional fraction, optional exponent: what a double parser accepts here.
-DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

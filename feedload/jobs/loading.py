@@ -9,6 +9,7 @@ nothing. The table readers answer from the store shared by jobs over the same fo
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def load_one_day(spark: SparkSession, folder: str, day: dt.date = LAST_DAY) -> D
 
 
 def _dimension(spark: SparkSession, folder: str, spec) -> DataFrame:
-    return full_store(spark, folder).read_dimension(spec).select(*stored_columns(spec))
+    return full_store(spark, folder, spec).read_dimension(spec).select(*stored_columns(spec))
 
 
 def category_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,14 +90,14 @@ def resume_load(
     folder: str,
     stops: tuple[str, ...] = ("SOUS_CATEGORIE:table", "CLIENT:staged", "PRODUIT:commit", "VENTE:rejects"),
 ) -> DataFrame:
-    """Load every day, stopping at each named step in turn (after the step's write, before the
-    next), restarting with the same arguments until the load finishes; return its report."""
+    """Load every day, stopping once at each named step (after the step's write, before the next) and
+    restarting with the same arguments until the load finishes; return its report."""
     store = fresh_store(spark, "resume")
-    pending = list(stops)
+    pending = set(stops)
 
     def stop_at(step: str) -> None:
-        if pending and step == pending[0]:
-            pending.pop(0)
+        if step in pending:  # feeds load concurrently, so stops can come in any order
+            pending.discard(step)
             raise StopLoad(step)
 
     while True:
@@ -142,7 +143,7 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each dimension: rows, keys, active rows and keys without exactly one active row."""
-    store = full_store(spark, folder)
+    store = full_store(spark, folder, *DIMENSIONS)
     out = None
     for spec in DIMENSIONS:
         part = active_uniqueness(store.read_dimension(spec), spec.target_table, spec.key)
@@ -168,7 +169,7 @@ def purge_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def clients_as_of(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 3, 8)) -> DataFrame:
     """Each client as it stood at the end of ``day``, from the stored history."""
-    store = full_store(spark, folder)
+    store = full_store(spark, folder, CLIENT)
     state = store.read_as_of(CLIENT, day).where(F.col(BL_LIGNE_ACTIVE) == 1)
     return state.select(*CLIENT.field_names, DT_INSERTION)
 
@@ -176,7 +177,7 @@ def clients_as_of(spark: SparkSession, folder: str, day: dt.date = dt.date(2024,
 def active_products(spark: SparkSession, folder: str) -> DataFrame:
     """Code, sale price and sub-category of the active product rows."""
     return (
-        full_store(spark, folder)
+        full_store(spark, folder, PRODUIT)
         .read_current(PRODUIT)
         .where(F.col(BL_LIGNE_ACTIVE) == 1)
         .select("cd_produit", "prix_vente_produit", "cd_sous_categorie")
@@ -186,7 +187,7 @@ def active_products(spark: SparkSession, folder: str) -> DataFrame:
 def product_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Code, sale price, insertion time and active flag of every stored product row."""
     return (
-        full_store(spark, folder)
+        full_store(spark, folder, PRODUIT)
         .read_dimension(PRODUIT)
         .select("cd_produit", "prix_vente_produit", DT_INSERTION, BL_LIGNE_ACTIVE)
     )
@@ -195,7 +196,9 @@ def product_rows(spark: SparkSession, folder: str) -> DataFrame:
 def load_timings(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds taken per feed and per load run, with files and records, and a total per run."""
     store = fresh_store(spark, "timed")
+    started = time.monotonic()
     load_feeds(spark, folder, store)
+    seconds = time.monotonic() - started
     t = store.timings()
     total = t.groupBy("run").agg(
         F.lit("TOTAL").alias("feed"),
@@ -203,7 +206,7 @@ def load_timings(spark: SparkSession, folder: str) -> DataFrame:
         F.max("last_day").alias("last_day"),
         F.sum("n_files").alias("n_files"),
         F.sum("records_read").alias("records_read"),
-        F.sum("seconds").alias("seconds"),
+        F.lit(seconds).alias("seconds"),  # feeds load side by side, so theirs don't add up to it
     )
     out = t.unionByName(total)
     return out.withColumn(

@@ -41,13 +41,13 @@ from feedload.spec import BATCH_DAY, BL_LIGNE_ACTIVE, FILE_NAME, KEY_CONFLICT, L
 
 def surviving_clients(spark: SparkSession, folder: str, day: dt.date = LAST_DAY) -> DataFrame:
     """Client records of ``day`` that the load merges (they pass every check)."""
-    staged = full_store(spark, folder).read_classified(CLIENT, [day])
+    staged = full_store(spark, folder, CLIENT).read_classified(CLIENT, [day])
     return staged.where(F.col(REASON).isNull()).select(FILE_NAME, LINE_NO, BATCH_DAY, *CLIENT.field_names)
 
 
 def clients_before(spark: SparkSession, folder: str, day: dt.date = LAST_DAY) -> DataFrame:
     """The client table as the load left it at the end of the day before ``day``."""
-    return full_store(spark, folder).read_as_of(CLIENT, day - dt.timedelta(days=1))
+    return full_store(spark, folder, CLIENT).read_as_of(CLIENT, day - dt.timedelta(days=1))
 
 
 def client_change_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def moved_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Client records that lose a key conflict to a later surviving record of the same day."""
-    staged = full_store(spark, folder).read_classified(CLIENT)
+    staged = full_store(spark, folder, CLIENT).read_classified(CLIENT)
     survivors = staged.where(F.col(REASON).isNull() | (F.col(REASON) == KEY_CONFLICT))
     marked = first_in_group(survivors, [BATCH_DAY, "id_client"], last=True, prefix="winner_")
     return marked.where(~is_kept(prefix="winner_")).select(
@@ -172,7 +172,7 @@ def _product_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked_products(spark: SparkSession, folder: str) -> DataFrame:
-    store = full_store(spark, folder)
+    store = full_store(spark, folder, SOUS_CATEGORIE)
     parents = {"SOUS_CATEGORIE": parent_first_days(store.read_dimension(SOUS_CATEGORIE), "cd_sous_categorie")}
     return check_foreign_keys(_product_candidates(spark, folder), PRODUIT.foreign_keys, parents)
 
@@ -193,7 +193,7 @@ def products_with_parent(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean sales line with the first parent it fails: PRODUIT, else CLIENT, else null."""
-    store = full_store(spark, folder)
+    store = full_store(spark, folder, PRODUIT, CLIENT)
     cleaned = clean_feed(read_feed_table(spark, folder, VENTE), VENTE).where(F.col(REASON).isNull())
     parents = {
         "PRODUIT": parent_first_days(store.read_dimension(PRODUIT), "cd_produit"),

@@ -4,7 +4,9 @@ A record's foreign key is valid on batch day *d* when its parent key has an acti
 that day's parent load. Keys are never deleted and a changed key always keeps one active row,
 so a parent key is active on *d* exactly when its first stored version was inserted on or
 before *d*. That turns the check into an equi-join against one row per parent key, which
-never multiplies children and works for one day or a whole replay of many days at once.
+never multiplies children and works for one day or a whole replay of many days at once. The
+key's hash is a second join key for the reason given at ``quality.first_in_group``: children of
+one hot parent, or without any, are split over several tasks.
 """
 
 from __future__ import annotations
@@ -45,9 +47,10 @@ def check_foreign_keys(
     fails = []
     for i, fk in enumerate(foreign_keys):
         first = parent_days[fk.parent].select(
-            F.col("__pk").alias(f"__pk{i}"), F.col("__first_day").alias(f"__first{i}")
+            F.col("__pk").alias(f"__pk{i}"), F.col("__first_day").alias(f"__first{i}"), F.xxhash64("__pk").alias(f"__hash{i}")
         )
-        out = out.join(first, out[fk.column] == first[f"__pk{i}"], "left")
+        same = (out[fk.column] == first[f"__pk{i}"]) & (F.xxhash64(out[fk.column]) == first[f"__hash{i}"])
+        out = out.join(first, same, "left")
         ok = F.col(f"__first{i}").isNotNull() & (F.col(f"__first{i}") <= F.col(BATCH_DAY))
         fails.append((fk, ~ok))
     col_expr = F.lit(None).cast("string")
@@ -66,8 +69,7 @@ def check_foreign_keys(
         }
     )
     out = out.withColumn(REASON, F.coalesce(F.col(REASON), F.when(F.col(ORPHAN_COLUMN).isNotNull(), F.lit(ORPHAN))))
-    drop = [f"__pk{i}" for i in range(len(foreign_keys))] + [f"__first{i}" for i in range(len(foreign_keys))]
-    return out.drop(*drop)
+    return out.drop(*[f"__{name}{i}" for name in ("pk", "first", "hash") for i in range(len(foreign_keys))])
 
 
 def mark_key_conflicts(checked: DataFrame, spec: FeedSpec) -> DataFrame:

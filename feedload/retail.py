@@ -6,6 +6,8 @@ parents as they stand after that same day's load.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from feedload.spec import DECIMAL, DIMENSION, FACT, INTEGER, TIMESTAMP, FeedSpec, Field, ForeignKey
 
 CATEGORIE = FeedSpec(
@@ -107,6 +109,16 @@ FEEDS: tuple[FeedSpec, ...] = (CATEGORIE, SOUS_CATEGORIE, TYPE_CLIENT, CLIENT, P
 FEEDS_BY_NAME = {f.name: f for f in FEEDS}
 DIMENSIONS = tuple(f for f in FEEDS if f.is_dimension)
 
+
+def with_parents(specs: Iterable[FeedSpec]) -> list[FeedSpec]:
+    """The given feeds and every feed they depend on, in load order."""
+    needed, new = set(), {s.name for s in specs}
+    while new:
+        needed |= new
+        new = {fk.parent for name in new for fk in FEEDS_BY_NAME[name].foreign_keys} - needed
+    return [s for s in FEEDS if s.name in needed]
+
+
 REJECT_TABLE = "ods_rejet"
 STORED_TABLES = tuple(f.target_table for f in FEEDS) + (REJECT_TABLE,)
 

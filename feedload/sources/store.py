@@ -362,7 +362,7 @@ class OdsStore:
             v = rows[k]
             v[0] = r[0] if v[0] is None else min(v[0], r[0])
             v[1] = r[0] if v[1] is None else max(v[1], r[0])
-            v[2] = r[3] or 0
+            v[2] += r[3] or 0
             v[3] += r[2]
             v[4] = r[4]
         data = [(k[0], k[1], v[0], v[1], v[2], v[3], v[4]) for k, v in sorted(rows.items())]

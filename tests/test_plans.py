@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from feedload.operators.integrity import check_foreign_keys, parent_first_days
+from feedload.operators.quality import first_in_group
 from feedload.plans.load import classify_batch
 from feedload.retail import CLIENT, VENTE
 from feedload.sources.feeds import read_feed_table
 from feedload.sources.store import OdsStore
+from feedload.spec import ForeignKey
 
 
 def _plan(df) -> str:
@@ -30,3 +35,31 @@ def test_load_plans_stay_in_the_jvm(spark, small, tmp_path):
         plan = _plan(classify_batch(store, spec, read_feed_table(spark, small, spec, days), days))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (spec.name, bad)
+
+
+def test_hot_groups_and_hot_parents_are_split(spark):
+    """A third of the rows share a key; adaptive execution splits them in every join of a load."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    key = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 60_000, 1, 8).select(
+        key.alias("id_client"), F.lit("f").alias("file_name"), F.col("id").alias("line_no"),
+        F.lit(dt.date(2024, 3, 4)).alias("batch_day"), F.lit(None).cast("string").alias("reason"),
+    )
+    parents = parent_first_days(rows.select("id_client", F.lit("2024-03-04").alias("dt_insertion")), "id_client")
+    keys = (ForeignKey("id_client", "CLIENT", "id_client"),)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for joined in (first_in_group(rows, ["id_client"]), check_foreign_keys(rows, keys, {"CLIENT": parents})):
+            assert len(joined.collect()) == 60_000
+            assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -1,11 +1,13 @@
 """Scoring texts with a probabilistic suffix tree learned from the corpus.
 
-The tree's states are byte contexts of up to LONGEST_CONTEXT bytes. A context stays only if it
-is common enough and what follows it differs enough from what follows its shorter suffix. The
-next byte's probability comes from the longest state that ends the text so far, smoothed with
+The tree's states are byte contexts of up to LONGEST_CONTEXT bytes. A context stays only if what
+follows it differs enough from what follows its shorter suffix, however rare it is. The next byte's probability comes from the longest state that ends the text so far, smoothed with
 those of its suffixes. Words are also known as a whole: a small part of each word's probability
 is its share of the corpus's words, the rest is that of spelling it by the tree.
 
+The tree grows with the corpus, so it is never in one place: every task gets the commonest strings
+and words, and the others are looked up by joins.
+
 Texts are words in lower case (A-Z only), each followed by a space, and an end.
 """
 
@@ -23,13 +25,15 @@ from pyspark.sql import functions as F
 from feedload.llm.staging import Staging
 
 LONGEST_CONTEXT = 5
-LEAST_SHARE = 5e-7  # of all bytes or words; so at most 1 / LEAST_SHARE entries of each length can have it
+LEAST_SHARE = 5e-7  # of all words, for those every task gets; so there are at most 1 / LEAST_SHARE
+SHARED_STRINGS = 1_000_000  # that every task gets, at most
+SHORT = 3
+PART_STRINGS = 250_000
 LEAST_DIVERGENCE = 2.0
 SPELLED = 0.8
 BYTES_AT_ONCE = 4_000_000
 PAD = b"\n" * LONGEST_CONTEXT
 BASE = np.uint64(0x100000001B3)
-WEIGHT = np.uint64(1 << 60)  # marks the key of a context's weight for what it has no count of
 
 
 def _text(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -113,102 +117,118 @@ class Table:
         return self.used[slot], self.values[slot]
 
 
-def _tag(length: int) -> np.uint64:
-    return np.uint64(length + 1) << np.uint64(56)
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # strings, log-probabilities of their last bytes, contexts, weights
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], total: int) -> Table:
-    """The tree from (keys, counts) of each context length: log-probabilities and weights.
+def _level(keys: np.ndarray, n: np.ndarray, shorter: list[Level]) -> Level:
+    """What follows each context of one length, smoothed with what follows its suffix.
 
-    A kept count's probability is smoothed with that of the shorter context. All else that may
-    follow a context shares what is left, as the shorter context has it.
+    All that was never seen after a context shares the context's weight, as the suffix has it.
     """
-    lower = np.full(256, -np.log(256.0))  # what no context at all says
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-    for length, (keys, n) in enumerate(levels):
-        if not len(keys):
-            break
-        before, place = np.unique(keys >> np.uint64(8), return_inverse=True)
-        if length:
-            shorter, counted = levels[length - 1]
-            times = counted[np.searchsorted(shorter, before)]
-            up = _follow(found, keys & np.uint64((1 << 8 * length) - 1), length - 1, lower)
-        else:
-            times, up = np.array([total]), lower[keys.astype(int)]
-        kinds = np.bincount(place) + 1
-        times = np.maximum(times, np.bincount(place, n))
-        log = np.log((n + kinds[place] * np.exp(up)) / (times + kinds)[place])
-        rest = 1 - np.minimum(np.bincount(place, np.exp(log)), 1 - 1e-9)
-        weight = np.log(rest / np.maximum(1 - np.bincount(place, np.exp(up)), 1e-9))
-        found.append((keys, log, before, np.minimum(weight, 0)))
-    # Keep contexts that tell enough beyond their suffix, and every suffix of those.
-    keep = [np.zeros(len(f[2]), bool) for f in found]
-    for length in range(len(found) - 1, -1, -1):
-        keys, log, before, _ = found[length]
-        up = _follow(found, keys & np.uint64((1 << 8 * length) - 1), length - 1, lower) if length else lower[keys.astype(int)]
-        gain = np.bincount(np.searchsorted(before, keys >> np.uint64(8)), levels[length][1] * (log - up))
-        keep[length] |= (gain >= LEAST_DIVERGENCE) | (length == 0)
-        if length:
-            suffix = before[keep[length]] & np.uint64((1 << 8 * (length - 1)) - 1)
-            keep[length - 1][np.searchsorted(found[length - 1][2], suffix)] = True
-    all_keys, values = [], []
-    for length, (keys, log, before, weight) in enumerate(found):
-        stays = keep[length][np.searchsorted(before, keys >> np.uint64(8))]
-        all_keys += [keys[stays] | _tag(length), before[keep[length]] | _tag(length) | WEIGHT << np.uint64(1)]
-        values += [log[stays], weight[keep[length]]]
-    return Table(np.concatenate([np.zeros(0, np.uint64), *all_keys]), np.concatenate([np.zeros(0), *values]))
-
-
-def _follow(found: list[tuple], keys: np.ndarray, length: int, lower: np.ndarray) -> np.ndarray:
+    before, place = np.unique(keys >> np.uint64(8), return_inverse=True)
+    up = _follow(shorter, keys)
+    kinds, times = np.bincount(place) + 1, np.bincount(place, n)
+    log = np.log((n + kinds[place] * np.exp(up)) / (times + kinds)[place])
+    return keys, log, before, np.log(kinds / (times + kinds))
+
+
+def _follow(levels: list[Level], keys: np.ndarray) -> np.ndarray:
     """Log-probability of each key's last byte after the context before it."""
-    if length < 0:
-        return lower[keys.astype(int) & 255]
-    every, log, before, weight = found[length]
+    if not levels:
+        return np.full(len(keys), -np.log(256.0))  # what no context at all says
+    (every, log, before, weight), keys = levels[-1], keys & _mask(len(levels))
+    if not len(every):
+        return _follow(levels[:-1], keys)
     at = np.minimum(np.searchsorted(every, keys), len(every) - 1)
     out, miss = log[at], every[at] != keys
     if miss.any():
-        short = keys[miss]
-        ctx = np.minimum(np.searchsorted(before, short >> np.uint64(8)), len(before) - 1)
-        own = np.where(before[ctx] == short >> np.uint64(8), weight[ctx], 0)
-        out[miss] = own + _follow(found, short & np.uint64((1 << 8 * length) - 1), length - 1, lower)
+        context = keys[miss] >> np.uint64(8)
+        at = np.minimum(np.searchsorted(before, context), len(before) - 1)
+        out[miss] = np.where(before[at] == context, weight[at], 0) + _follow(levels[:-1], keys[miss])
     return out
 
 
+def _mask(size: int) -> np.uint64:
+    return np.uint64((1 << 8 * size) - 1)
+
+
+def _states(keys: np.ndarray, n: np.ndarray, short: list[Level]) -> list[Level]:
+    """The tree's levels from counted strings that hold all there is after their last SHORT context bytes."""
+    levels = list(short)
+    for length in range(len(short), LONGEST_CONTEXT + 1):
+        levels.append(_level(*_sum([keys & _mask(length + 1)], [n]), levels))
+    # Keep contexts that tell enough beyond their suffix, and every suffix of those.
+    suffixes = np.zeros(0, np.uint64)
+    for length in range(LONGEST_CONTEXT, len(short) - 1, -1):
+        every, log, before, weight = levels[length]
+        counted = _sum([keys & _mask(length + 1)], [n])[1]
+        gain = np.bincount(np.searchsorted(before, every >> np.uint64(8)), counted * (log - _follow(levels[:length], every)), len(before))
+        keep = (gain >= LEAST_DIVERGENCE) | np.isin(before, suffixes)
+        suffixes = before[keep] & _mask(length - 1)
+        stays = keep[np.searchsorted(before, every >> np.uint64(8))]
+        levels[length] = every[stays], log[stays], before[keep], weight[keep]
+    return levels
+
+
+def string_logs(counts: DataFrame, asked: DataFrame, staging: Staging) -> DataFrame:
+    """(key long, log double): for each distinct key of ``asked``, its last byte's log-probability.
+
+    ``counts`` is what ``corpus_counts`` returned. The tree is built in parts, each with all
+    strings that share the last SHORT bytes of context, so it may grow with the corpus. Contexts
+    shorter than that are few; they always stay, and every part gets them.
+    """
+    seen = counts.where("not word").select("key", "n")
+    length = F.explode(F.sequence(F.lit(0), F.lit(SHORT - 1))).alias("length")
+    suffix = F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1"))
+    few = seen.select("key", "n", length).groupBy("length", suffix.alias("key")).agg(F.sum("n").alias("n"))
+    few = few.toArrow().to_pandas().sort_values("key")
+    short: list[Level] = []
+    for k in range(SHORT):
+        level = few[few["length"] == k]
+        short.append(_level(level["key"].to_numpy().view(np.uint64), level["n"].to_numpy(), short))
+    shared = counts.sparkSession.sparkContext.broadcast(short)
+
+    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        wanted = keys[n == 0]
+        logs = _follow(_states(keys[n > 0], n[n > 0], shared.value), wanted) if len(wanted) else np.zeros(0)
+        return pd.DataFrame({"key": wanted.view(np.int64), "log": logs})
+
+    rows = staging.keep(seen.union(asked.select("key").distinct().withColumn("n", F.lit(0).cast("long"))))
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    part = F.pmod(F.xxhash64(context), F.lit(1 + rows.count() // PART_STRINGS))
+    return staging.keep(rows.groupBy(part.alias("part")).applyInPandas(follow, "key long, log double"))
+
+
 @dataclass
 class Model:
-    """tree: states and probabilities. common: counts of the common words. Both limited in size."""
+    """strings: log-probabilities of the commonest strings' last bytes. common: counts of the common words. Both limited in size."""
 
-    tree: Table
+    strings: Table
     common: Table
     total: int
     distinct: int
 
-    def byte_logs(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each byte from its longest state."""
-        logs, left = np.zeros(len(grams)), np.arange(len(grams))
-        for length in range(LONGEST_CONTEXT, -1, -1):
-            keys = grams[left] & np.uint64((1 << 8 * (length + 1)) - 1)
-            there, value = self.tree.find(keys | _tag(length))
-            logs[left[there]] += value[there]
-            left, keys = left[~there], keys[~there]
-            there, value = self.tree.find(keys >> np.uint64(8) | _tag(length) | WEIGHT << np.uint64(1))
-            logs[left] += np.where(there, value, 0)
-        logs[left] -= np.log(256.0)
-        return logs
-
-
-def train(counts: DataFrame) -> Model:
+
+def train(counts: DataFrame, staging: Staging) -> Model:
     """Fit on what ``corpus_counts`` returned (written, as it is read several times)."""
     sums = {r["word"]: (r["n"], r["kinds"]) for r in counts.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
     total, distinct = sums.get(True, (0, 0))
-    size = sums.get(False, (0, 0))[0]
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(LONGEST_CONTEXT))).alias("length")
-    suffix = F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1"))
-    grams = counts.where("not word").select("key", "n", lengths).groupBy("length", suffix.alias("key")).agg(F.sum("n").alias("n"))
-    kept = grams.where(F.col("n") >= max(1.0, LEAST_SHARE * size)).toPandas().sort_values(["length", "key"])
-    levels = [(g["key"].to_numpy().view(np.uint64), g["n"].to_numpy()) for g in (kept[kept["length"] == k] for k in range(LONGEST_CONTEXT + 1))]
-    common = counts.where(F.col("word") & (F.col("n") >= LEAST_SHARE * total)).select("key", "n").toPandas()
-    return Model(build_tree(levels, size), Table(common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()), total, distinct)
+    power = F.floor(F.log2("n")).cast("int")
+    least, many = 63, 0
+    for r in counts.where("not word").groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        many += r["count"]
+        if many > SHARED_STRINGS:
+            break
+        least = r["power"]
+    often = string_logs(counts, counts.where(~F.col("word") & (power >= least)), staging)
+    common = counts.where(F.col("word") & (F.col("n") >= LEAST_SHARE * total)).select("key", "n")
+    return Model(_table(often), _table(common), total, distinct)
+
+
+def _table(rows: DataFrame) -> Table:
+    keys, values = rows.toArrow().columns  # far smaller on the way than rows of Python objects
+    return Table(keys.to_numpy().view(np.uint64), values.to_numpy())
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -218,11 +238,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     one end per text. n_known counts tokens seen in training, train_tokens all tokens there.
     base_score is the log10 probability by word counts alone, plus one each; score is the
     model's. A null or empty text is just an end. Without training texts all bytes are equally
-    likely. Words too rare to be sent to all tasks are looked up by a join.
+    likely.
     """
     staging = Staging(docs.sparkSession)
     counts = staging.keep(corpus_counts(training))
-    model = train(counts)
+    model = train(counts, staging)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     total, space = model.total, model.total + model.distinct + 1
     spell = SPELLED if total else 1.0
@@ -234,34 +254,50 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             for which, text, ends in _text(batch["text"].to_list()):
                 places, grams = _grams(text, ends)
                 starts, words = _words(text, places)
-                logs = np.add.reduceat(model.byte_logs(grams), starts)
+                found, log = model.strings.find(grams)
+                logs = np.add.reduceat(np.where(found, log, 0).astype(float), starts)
                 there, n = model.common.find(words)
                 of = np.searchsorted(ends, places[starts], "right")
                 size = len(ends)
-                mixed = np.where(there, np.log10(n * known + np.exp(logs) * spell), 0)
+                # Words with a string that isn't at hand get their probability once it is looked up.
+                lost = np.flatnonzero(~found)
+                at = np.searchsorted(starts, lost, "right") - 1
+                whole = np.ones(len(starts), bool)
+                whole[at] = False
+                mixed = np.where(there & whole, np.log10(np.where(there, n, 1) * known + np.exp(logs) * spell), 0)
                 base = np.where(there, np.log10((n.astype(float) + 1) / space), 0)
-                rare, upto = ~there, np.searchsorted(of[~there], np.arange(size + 1))
-                hashes, chances = words[rare].view(np.int64), logs[rare].astype(np.float32)
+                rare = np.flatnonzero(~there & whole)
+                by_text = lambda values, texts: np.split(values, np.searchsorted(texts, np.arange(1, size)))
                 yield pd.DataFrame(
                     {
                         "row": batch["row"].to_numpy()[which], "doc_id": batch["doc_id"].to_numpy()[which],
                         "n_tokens": np.bincount(of, minlength=size), "known": np.bincount(of, there, size).astype(int),
                         "base": np.bincount(of, base, size), "mixed": np.bincount(of, mixed, size),
-                        "words": [hashes[a:b] for a, b in zip(upto, upto[1:])], "logs": [chances[a:b] for a, b in zip(upto, upto[1:])],
+                        "words": by_text(words[rare].view(np.int64), of[rare]), "logs": by_text(logs[rare], of[rare]),
+                        "lost": by_text(grams[lost].view(np.int64), of[at]), "at": by_text(at, of[at]), "word": by_text(words[at].view(np.int64), of[at]),
+                        "n": by_text(np.where(there, n, 0)[at].astype(float), of[at]), "log": by_text(logs[at], of[at]),
                     }
                 )
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    kinds = "row long, doc_id long, n_tokens long, known long, base double, mixed double, words array<long>, logs array<float>"
+    kinds = "row long, doc_id long, n_tokens long, known long, base double, mixed double, words array<long>, logs array<double>"
+    kinds += ", lost array<long>, at array<long>, word array<long>, n array<double>, log array<double>"
     scored = staging.keep(numbered.mapInPandas(run, kinds))
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "logs")).alias("w")).select("row", F.col("w.words").alias("key"), F.col("w.logs").alias("log"))
+    unzip = lambda *names: scored.select("row", F.explode(F.arrays_zip(*names)).alias("w")).select("row", "w.*")
+    lost = unzip("lost", "at", "word", "n", "log").withColumnRenamed("lost", "key")
+    logs = string_logs(counts, lost, staging).withColumnRenamed("log", "more")
+    word = [F.first(c).alias(c) for c in ("word", "n")]
+    spelt = staging.keep(lost.join(logs, "key").groupBy("row", "at").agg(*word, (F.first("log") + F.sum("more")).alias("log")))
+    rare = unzip("words", "logs").toDF("row", "key", "log").union(spelt.where("n = 0").select("row", "word", "log"))
     seen = counts.where(F.col("word") & (F.col("n") < LEAST_SHARE * total)).select("key", "n")
     n = F.coalesce("n", F.lit(0))
     # Spelled-out probabilities below the smallest double are kept as logarithms.
     spelled = F.col("log") / math.log(10) + math.log10(spell)
-    mixed = F.when(n == 0, spelled).otherwise(F.log10(n * known + F.exp("log") * spell))
-    sums = rare.join(seen, "key", "left").groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((n + 1) / F.lit(float(space)))).alias("base_more"), F.sum(mixed).alias("mixed_more")
+    mixed = F.when(n == 0, spelled).otherwise(F.log10(n * known + F.exp("log") * spell)).alias("mixed")
+    looked_up = rare.join(seen, "key", "left").select("row", "n", F.log10((n + 1) / F.lit(float(space))).alias("base"), mixed)
+    at_hand = spelt.where("n > 0").select("row", F.lit(None).cast("long").alias("n"), F.lit(0.0).alias("base"), mixed)
+    sums = looked_up.union(at_hand).groupBy("row").agg(
+        F.count("n").alias("more"), F.sum("base").alias("base_more"), F.sum("mixed").alias("mixed_more")
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return scored.join(sums, "row", "left").select(

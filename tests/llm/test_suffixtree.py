@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from feedload.llm import queries, suffixtree
+from feedload.llm.staging import Staging
 
 TEXTS = [None, "", " \t", "The cat sat", "the  CAT ran\nÉté", "a " * 30_000, "x" * 100_000, "the cat sat", "the cat sat"]
 
@@ -36,10 +37,21 @@ def test_baseline_is_exact(spark, monkeypatch, least_share):
 
 def test_next_byte_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(1, "the cat sat on the mat and the dog ran " * 50)], "doc_id long, text string")
-    model = suffixtree.train(suffixtree.corpus_counts(docs).cache())
-    for before in (b"\n\n\n\n\n", b"n the", b"xxxxx", b"d the"):
-        keys = np.array([int.from_bytes(before + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert np.exp(model.byte_logs(keys)).sum() == pytest.approx(1, abs=1e-3)
+    before = (b"\n\n\n\n\n", b"n the", b"xxxxx", b"d the")
+    asked = spark.createDataFrame([(int.from_bytes(c + bytes([b]), "big"),) for c in before for b in range(256)], "key long")
+    found = suffixtree.string_logs(suffixtree.corpus_counts(docs).cache(), asked, Staging(spark)).toPandas()
+    sums = np.exp(found["log"]).groupby(found["key"] // 256).sum()
+    assert len(found) == 1024 and sums.to_list() == pytest.approx([1] * 4, abs=1e-3)
+
+
+def test_rare_strings_count_wherever_they_are_kept(spark, monkeypatch):
+    rows = [(i, f"the cat sat on mat {i % 7} and " * 9 + ("zyqxwv zyqxwv" if i == 3 else "")) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "zyqxwv"), (61, "vwxqyz the cot"), (62, None)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: r.score for r in suffixtree.score(docs, docs.where("doc_id < 60")).collect()}
+    shared = scores()
+    for name, value in (("LEAST_SHARE", 0.05), ("SHARED_STRINGS", 20), ("PART_STRINGS", 50)):
+        monkeypatch.setattr(suffixtree, name, value)
+        assert scores() == pytest.approx(shared, rel=1e-5)
 
 
 def test_held_out_texts_score_above_the_baseline(spark, data_root):

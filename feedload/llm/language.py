@@ -27,6 +27,7 @@ class LanguageModel:
     languages: list[str]
     prior: np.ndarray
     ngram: np.ndarray
+    usual: np.ndarray  # mean log probability of an n-gram in each language's labelled texts
 
 
 @cache
@@ -91,32 +92,39 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     table = np.zeros((1 << HASH_BITS, len(languages)))
     table[sums["bucket"], np.searchsorted(languages, sums["lang"])] = sums["n"]
     prior = np.log(np.array([sizes[k] for k in languages], float) / sum(sizes[k] for k in languages))
-    return LanguageModel(languages, prior, np.log((table + 0.5) / (table + 0.5).sum(0)).astype(np.float32))
+    ngram = np.log((table + 0.5) / (table + 0.5).sum(0))
+    return LanguageModel(languages, prior, ngram.astype(np.float32), (table * ngram).sum(0) / table.sum(0))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with lang_pred (string) and score (posterior probability, 0 to 1) added.
+    """``docs`` with lang_pred (string), score (posterior probability, 0 to 1) and fit (double) added.
+
+    The score only compares the learned languages with each other, so it is near 1 for most texts
+    in any other language too. fit tells these apart: the mean log probability of the text's
+    n-grams in lang_pred, less that of the language's labelled texts. It is about 0 for texts like
+    those, whatever their length, and far below for others.
 
     Only the text is looked at, all of it. A text that is null or has no letter, and every
-    text when there is no model, gets ``und`` and 0. Columns of ``docs`` that are already
-    called lang_pred or score are replaced.
+    text when there is no model, gets ``und``, 0 and a null fit. Columns of ``docs`` that are
+    already called lang_pred, score or fit are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fit double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, found = shared.value, []
         for text in texts:
             counts = ngram_counts(text) if model else None
             if counts is None:
-                found.append((UNDETERMINED, 0.0))
+                found.append((UNDETERMINED, 0.0, None))
                 continue
             used = np.flatnonzero(counts)
             logs = model.prior + counts[used] @ model.ngram[used].astype(float)
             chances = np.exp(logs - logs.max())
             best = int(chances.argmax())
-            found.append((model.languages[best], float(chances[best] / chances.sum())))
-        return pd.DataFrame(found, columns=["lang", "score"])
+            fit = (logs[best] - model.prior[best]) / counts.sum() - model.usual[best]
+            found.append((model.languages[best], float(chances[best] / chances.sum()), float(fit)))
+        return pd.DataFrame(found, columns=["lang", "score", "fit"]).astype({"fit": float})
 
     found = docs.withColumn("_found", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"), "fit": F.col("_found.fit")}).drop("_found")

@@ -3,7 +3,7 @@
 Only vectors with equal labels are compared. Equal vectors are folded into one first. Each
 label's vectors are cut into shards of limited size, each with its own graph, and every shard
 is searched for the neighbours of every vector. The search beam widens until a sample compared
-by brute force shows that enough links were found; cosines are then checked exactly.
+by brute force, large enough to hold many links, shows that enough were found; cosines are then checked exactly.
 """
 
 from __future__ import annotations
@@ -23,33 +23,49 @@ from feedload.llm.vectors import matrix, unit, usable
 SHARD_ROWS = 8192
 FIRST_BEAM = 64
 AUDITED = 256
+AUDITED_LINKS = 1000
 ENOUGH = 0.99
 
 
-def _links(graph: Graph, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _links(graph: Graph, queries: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(query, row) pairs with cosine >= least, a few queries at a time.
 
+    ``own`` is each query's own row, or -1; these pairs are left out, as any search finds them.
+
     A beam that holds links only may have missed some, so its query goes on with a wider one.
     All others do too while the audit fails. A beam as wide as a good part of the shard gives
-    way to comparing the whole shard.
+    way to comparing the whole shard. The audit goes on until it has seen AUDITED_LINKS links or
+    compared all queries; those compared keep their exact links.
     """
+
+    def compare(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        query, row = np.nonzero(queries[some] @ graph.units.T >= least)
+        other = row != own[some[query]]
+        return some[query[other]], row[other]
+
     left, beam = np.arange(len(queries)), FIRST_BEAM
     while len(left) and beam * 8 < len(graph.units):
         ids, near = graph.search(queries[left], beam)
         linked = near >= least
-        checked = np.random.default_rng(beam).choice(len(left), min(AUDITED, len(left)), replace=False)
         done = ~linked.all(1)
-        checked = checked[done[checked]]
-        true = (queries[left[checked]] @ graph.units.T >= least).sum()
-        if linked[checked].sum() >= ENOUGH * true:
-            query, at = np.nonzero(linked & done[:, None])
+        linked &= ids != own[left][:, None]
+        order = np.random.default_rng(beam).permutation(np.flatnonzero(done))
+        checked, true, hit = 0, 0, 0
+        while checked < len(order) and true < AUDITED_LINKS:
+            some = order[checked : checked + AUDITED]
+            query, row = compare(left[some])
+            yield query, row
+            checked, true, hit = checked + len(some), true + len(query), hit + linked[some].sum()
+        closed = np.zeros(len(left), bool)
+        closed[order[:checked]] = True
+        if hit >= ENOUGH * true:
+            query, at = np.nonzero(linked & (done & ~closed)[:, None])
             yield left[query], ids[query, at]
-            left = left[~done]
+            closed |= done
+        left = left[~closed]
         beam *= 4
     for i in range(0, len(left), AUDITED):
-        some = left[i : i + AUDITED]
-        query, row = np.nonzero(queries[some] @ graph.units.T >= least)
-        yield some[query], row
+        yield compare(left[i : i + AUDITED])
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -80,9 +96,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         ids, copies = np.concatenate([queries, rows]), there["copies"].to_numpy()
         exact, wanted = unit(matrix(there["vector"])), unit(matrix(asked["vector"]))
         forest, many = Forest(len(ids)), np.zeros(len(queries), np.int64)
-        for a, b in _links(Graph(exact), wanted, least):
-            other = queries[a] != rows[b]
-            a, b = a[other], b[other]
+        for a, b in _links(Graph(exact), wanted, pd.Index(rows).get_indexer(queries), least):
             np.add.at(many, a, copies[b])
             forest.link(a, b + len(queries))
         a, b = forest.links()

@@ -48,6 +48,32 @@ def test_groups_equal_brute_force(spark, vectors, monkeypatch):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_few_links_in_a_large_shard_are_all_found():
+    """A search that loses links at its first width, where hardly any vector has one."""
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(1200, 24))
+    units[600:610] = units[:10] + rng.normal(size=(10, 24)) * 0.01
+    units /= np.linalg.norm(units, axis=1)[:, None]
+
+    class Forgetful:
+        def __init__(self):
+            self.units = units
+
+        def search(self, queries, width):
+            near = queries @ units.T
+            if width == vector_groups.FIRST_BEAM:
+                near[:, 600:603] = -1
+            ids = np.argsort(-near, axis=1)[:, :width]
+            return ids, np.take_along_axis(near, ids, 1)
+
+    every = np.arange(len(units))
+    for own, asked in ((every, units), (np.full(700, -1), rng.permutation(units)[:700])):
+        near = asked @ units.T >= 0.98
+        near[own >= 0, own[own >= 0]] = False
+        found = [(a, b) for some, rows in vector_groups._links(Forgetful(), asked, own, 0.98) for a, b in zip(some, rows)]
+        assert len(found) == len(set(found)) and set(found) == set(zip(*np.nonzero(near)))
+
+
 def test_nearest_against_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_ROWS", 50)
     df = spark.createDataFrame(vectors, SCHEMA)

@@ -1,7 +1,8 @@
 """Removing passages that occur earlier in the corpus, byte for byte.
 
 A byte is removed when a string of ``window`` bytes that covers it also starts earlier: in a
-document with a smaller id, or before it in the same one.
+document with a smaller id, or before it in the same one. Texts that share an id are documents of
+their own, in the order of a hash; rows with the same id and text are one document.
 
 Comparing every window of the corpus with every other would move each byte many times over.
 Instead each window is filed under its anchor, the shorter string in it with the smallest hash.
@@ -26,6 +27,7 @@ WINDOW = 100
 ANCHOR = 20
 BYTES_AT_ONCE = 2_000_000
 CELL_SEGMENTS = 20_000
+DOCUMENT = ["doc_id", "text_hash"]
 BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
 
@@ -88,9 +90,10 @@ def _encoded(text: str | None) -> bytes:
 
 def _repeats(rows: DataFrame, staging: Staging) -> DataFrame:
     """The rows whose (anchor, hash) occurs earlier."""
-    first = rows.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    place = F.struct("doc_id", "text_hash", "start")
+    first = rows.groupBy("anchor", "hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     first = staging.keep(first.where("n > 1").select("anchor", "hash", "first"))
-    return rows.join(first, ["anchor", "hash"]).where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "many")
+    return rows.join(first, ["anchor", "hash"]).where(place > F.col("first")).select(*DOCUMENT, "start", "many")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -98,35 +101,37 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     kept holds the bytes that stay, joined; it may cut a character in two. n_spans counts the
     removed runs. Whether a string occurs earlier is judged on the texts as they came in. A null
-    text counts as empty. Rows with equal doc_id count as the same document.
+    text counts as empty. A null doc_id comes before all others.
     """
     staging = Staging(docs.sparkSession)
+    text_hash = F.xxhash64("text", F.col("doc_id").isNull()).alias("text_hash")
+    docs = docs.select("doc_id", "text").select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), text_hash, "text", F.col("doc_id").alias("given"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for which, text, size in _some(batch["text"]):
                 doc, first, many, anchor, whole = segments(text, size, window)
-                ids = batch["doc_id"].to_numpy()[which][doc]
-                yield pd.DataFrame({"doc_id": ids, "start": first, "many": many, "anchor": anchor.view(np.int64), "hash": whole.view(np.int64)})
+                ids = {c: batch[c].to_numpy()[which][doc] for c in DOCUMENT}
+                yield pd.DataFrame({**ids, "start": first, "many": many, "anchor": anchor.view(np.int64), "hash": whole.view(np.int64)})
 
-    columns = "doc_id long, start int, many int, anchor long, hash long"
-    all_ = staging.keep(docs.select("doc_id", "text").mapInPandas(cut, columns))
+    columns = "doc_id long, text_hash long, start int, many int, anchor long, hash long"
+    all_ = staging.keep(docs.select(*DOCUMENT, "text").mapInPandas(cut, columns))
     repeated = staging.keep(_repeats(all_, staging))
 
     # Anchors with different segments: take the first of each kind apart into windows.
-    kinds = staging.keep(all_.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "many")).alias("at")).select("anchor", "at.*"))
+    kinds = staging.keep(all_.groupBy("anchor", "hash").agg(F.min(F.struct(*DOCUMENT, "start", "many")).alias("at")).select("anchor", "at.*"))
     staging.drop(all_)
     mixed = staging.keep(kinds.groupBy("anchor").count().where("count > 1"))
     cells = 1 + (mixed.agg(F.sum("count")).first()[0] or 0) // CELL_SEGMENTS
-    apart = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "many", "anchor", "count")).alias("segments"))
+    apart = kinds.join(mixed, "anchor").groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "many", "anchor", "count")).alias("segments"))
 
     def bytes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, parts in zip(batch["doc_id"], batch["text"], batch["segments"]):
+            for doc, text_hash, text, parts in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["segments"]):
                 data = _encoded(text)
-                rows += [(doc, p["start"], p["anchor"], p["count"], data[p["start"] : p["start"] + p["many"] + window - 1]) for p in parts]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "count", "data"])
+                rows += [(doc, text_hash, p["start"], p["anchor"], p["count"], data[p["start"] : p["start"] + p["many"] + window - 1]) for p in parts]
+            yield pd.DataFrame(rows, columns=[*DOCUMENT, "start", "anchor", "count", "data"])
 
     def windows(rows: pd.DataFrame) -> pd.DataFrame:
         size = rows["data"].map(len).to_numpy()
@@ -134,24 +139,27 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         many = size - window + 1
         of, at = np.repeat(np.arange(len(rows)), many), np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         found = hashes[(np.cumsum(size) - size)[of] + at].view(np.int64)
-        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[of], "start": rows["start"].to_numpy()[of] + at, "many": 1, "anchor": rows["anchor"].to_numpy()[of], "hash": found})
+        return pd.DataFrame({**{c: rows[c].to_numpy()[of] for c in DOCUMENT}, "start": rows["start"].to_numpy()[of] + at, "many": 1, "anchor": rows["anchor"].to_numpy()[of], "hash": found})
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         """The windows of a cell that occur earlier in it."""
         each = windows(rows)
-        order = np.lexsort((each["start"], each["doc_id"], each["hash"], each["anchor"]))
-        each = each.iloc[order]
-        same = (each["hash"].to_numpy()[1:] == each["hash"].to_numpy()[:-1]) & (each["anchor"].to_numpy()[1:] == each["anchor"].to_numpy()[:-1])
-        return each.loc[np.concatenate([[False], same]), ["doc_id", "start", "many"]]
-
-    parts = staging.keep(docs.select("doc_id", "text").join(apart, "doc_id").mapInPandas(bytes_of, "doc_id long, start int, anchor long, count long, data binary"))
+        place = [*DOCUMENT, "start"]
+        each = each.iloc[np.lexsort([each[c] for c in (*reversed(place), "hash", "anchor")])]
+        kind, at = each[["anchor", "hash"]].to_numpy(), each[place].to_numpy()
+        new = np.concatenate([[True], (kind[1:] != kind[:-1]).any(1)])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(each)), 0))
+        # A repeated row has its windows at the place of the first ones, not at a later one.
+        return each.loc[(at != at[first]).any(1), [*place, "many"]]
+
+    parts = staging.keep(docs.select(*DOCUMENT, "text").join(apart, DOCUMENT).mapInPandas(bytes_of, "doc_id long, text_hash long, start int, anchor long, count long, data binary"))
     staging.drop(kinds)
     cell = F.pmod(F.xxhash64("anchor"), F.lit(cells))
-    few = parts.where(F.col("count") <= CELL_SEGMENTS).groupBy(cell.alias("cell")).applyInPandas(settle, "doc_id long, start int, many int")
+    few = parts.where(F.col("count") <= CELL_SEGMENTS).groupBy(cell.alias("cell")).applyInPandas(settle, "doc_id long, text_hash long, start int, many int")
     # An anchor with more segments than fit one task: its windows are compared by a distributed aggregate.
     large = parts.where(F.col("count") > CELL_SEGMENTS).mapInPandas(lambda batches: map(windows, filter(len, batches)), columns)
     repeated = staging.keep(repeated.union(few).union(_repeats(large, staging)))
-    spans = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "many")).alias("spans"))
+    spans = repeated.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "many")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -169,4 +177,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             rows.append((len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", keep("text", "spans").alias("k")).select("doc_id", "k.*")
+    return docs.join(spans, DOCUMENT, "left").select(F.col("given").alias("doc_id"), keep("text", "spans").alias("k")).select("doc_id", "k.*")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import language, mixing, nearest, passages, personal, segmentation, sharding, simhash, suffixtree, vector_groups
+from feedload.llm import importance, language, manifest, mixing, nearest, passages, personal, segmentation, sharding, simhash, suffixtree, vector_groups, webpages
 from feedload.sources.feeds import table_path
 
 
@@ -86,3 +88,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return passages.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def document_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes and proofs of all documents; a fifth are checked with their text in lower case."""
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = {"text": F.when(_fold("doc_id", 5) == 0, lower).otherwise(F.col("text"))}
+    return manifest.manifest(_table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id", changed)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return webpages.extract(_table(spark, folder, "pages"))

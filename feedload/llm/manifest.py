@@ -130,7 +130,8 @@ def _logs(nodes: DataFrame, staging: Staging) -> DataFrame:
         return first.assign(leaves=len(rows), log=[log])
 
     dealt = nodes.join(sizes, "group").select("group", _block("at"), "whole", "at", "hash")
-    return staging.keep(dealt.groupBy("group", "block").applyInPandas(run, "group string, block long, whole boolean, leaves int, log array<string>"))
+    # One struct as the key: by two columns, Spark would keep the join's shuffle, with all of a group in one task.
+    return staging.keep(dealt.groupBy(F.struct("group", "block")).applyInPandas(run, "group string, block long, whole boolean, leaves int, log array<string>"))
 
 
 def _tiers(nodes: DataFrame, staging: Staging) -> list[DataFrame]:

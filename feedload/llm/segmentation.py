@@ -29,7 +29,7 @@ SPACE = 0x2581  # the visible space that starts a word in SentencePiece vocabula
 OWN_SPACE = 0x110000  # stands for that character when a text holds it itself
 LONGEST_PART = 48
 LEAST_CHANCE = 1e-7
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 250_000
 SLOTS = 1 << 18
 NOTHING, BEGINNING = -1, -2
 BASE = np.uint64(0x100000001B3)

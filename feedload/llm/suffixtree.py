@@ -31,19 +31,21 @@ SHORT = 3
 PART_STRINGS = 250_000
 LEAST_DIVERGENCE = 2.0
 SPELLED = 0.8
-BYTES_AT_ONCE = 4_000_000
+BYTES_COUNTED_AT_ONCE = 4_000_000
+BYTES_SCORED_AT_ONCE = 500_000  # scoring takes about 50 times the memory of the text
+COUNTED_AT_ONCE = 2_000_000  # distinct strings that a task holds while it counts
 PAD = b"\n" * LONGEST_CONTEXT
 BASE = np.uint64(0x100000001B3)
 
 
-def _text(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _text(texts: list[str | None], most: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """(which texts, their bytes, ends of texts), a few at a time; each text has PAD before it."""
     first, size, parts = 0, 0, []
     for i, text in enumerate(texts):
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         parts.append(PAD + b" ".join(words) + (b" \n" if words else b"\n"))
         size += len(parts[-1])
-        if size > BYTES_AT_ONCE or i == len(texts) - 1:
+        if size > most or i == len(texts) - 1:
             yield slice(first, i + 1), np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
             first, size, parts = i + 1, 0, []
 
@@ -79,14 +81,17 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[bool, tuple] = {}
+        rows = lambda word, keys, n: pd.DataFrame({"word": word, "key": keys.view(np.int64), "n": n})
         for batch in batches:
-            for _, text, ends in _text(batch["text"].to_list()):
+            for _, text, ends in _text(batch["text"].to_list(), BYTES_COUNTED_AT_ONCE):
                 places, grams = _grams(text, ends)
                 for word, keys in ((False, grams), (True, _words(text, places)[1])):
                     new = np.unique(keys, return_counts=True)
                     sums[word] = _sum(*zip(sums[word], new)) if word in sums else new
-        for word, (keys, n) in sums.items():
-            yield pd.DataFrame({"word": word, "key": keys.view(np.int64), "n": n})
+                    if len(sums[word][0]) > COUNTED_AT_ONCE:
+                        yield rows(word, *sums.pop(word))
+        for word, counted in sums.items():
+            yield rows(word, *counted)
 
     return docs.select("text").mapInPandas(run, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
 
@@ -251,7 +256,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for batch in batches:
-            for which, text, ends in _text(batch["text"].to_list()):
+            for which, text, ends in _text(batch["text"].to_list(), BYTES_SCORED_AT_ONCE):
                 places, grams = _grams(text, ends)
                 starts, words = _words(text, places)
                 found, log = model.strings.find(grams)

@@ -12,7 +12,7 @@ grouping; see ``first_in_group`` for why it is an aggregate and a join, not a wi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +46,14 @@ def value_columns(spec: FeedSpec) -> list[str]:
     return [f.name if f.kind == TEXT else typed_name(f.name) for f in spec.fields]
 
 
-def normalize_missing(records: DataFrame, spec: FeedSpec, tokens: Iterable[str] | None = None) -> DataFrame:
-    """Turn empty fields and missing-value tokens into nulls in every business field."""
-    tok = missing_tokens(tokens)
-    return records.withColumns({n: F.when(~F.col(n).isin(tok), F.col(n)) for n in spec.field_names})
+def normalize_missing(
+    records: DataFrame, spec: FeedSpec, tokens: Iterable[str] | Mapping[str, Iterable[str]] | None = None
+) -> DataFrame:
+    """Turn empty fields and missing-value tokens into nulls in every business field.
+
+    ``tokens`` replace the usual ones, in all fields or, by name, in some."""
+    of = (lambda n: tokens.get(n)) if isinstance(tokens, Mapping) else (lambda n: tokens)
+    return records.withColumns({n: F.when(~F.col(n).isin(missing_tokens(of(n))), F.col(n)) for n in spec.field_names})
 
 
 def with_typed_values(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -151,7 +155,7 @@ def mark_duplicates(checked: DataFrame, spec: FeedSpec) -> DataFrame:
     return marked.withColumn(REASON, reason).drop("__candidate", "kept_file_name", "kept_line_no")
 
 
-def clean_feed(records: DataFrame, spec: FeedSpec, tokens: Iterable[str] | None = None) -> DataFrame:
+def clean_feed(records: DataFrame, spec: FeedSpec, tokens: Iterable[str] | Mapping[str, Iterable[str]] | None = None) -> DataFrame:
     """Normalise, type and check every record of a feed; one row per record.
 
     Columns: file_name, line_no, batch_day, the normalised text of every field, the typed value

@@ -13,16 +13,22 @@ the table changes and the report counts → commit. Rows stay on the executors;
 sees commit records and a handful of counts.
 
 A batch is (feed, batch day). In ``resume`` mode, batches already committed are skipped, so
-rerunning a stopped load finishes it. In ``replace`` mode the requested batches are loaded
-again against the state before them, and the new output replaces theirs.
+rerunning a stopped load finishes it. In ``replace`` mode the requested batches are read again
+and the new output replaces theirs.
+
+Files may arrive in any order. What a day decides depends on the days before it and on its
+parents, so when files come for a day that is loaded, or was passed over, that day and all later
+ones are decided again, and so are the feeds below. Their records come from the copies that the
+loads before kept; only the new files are read from the source.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,28 +52,29 @@ from feedload.operators.merge import (
 from feedload.operators.quality import REASON, clean_feed
 from feedload.operators.rejects import reject_records
 from feedload.retail import FEEDS, FEEDS_BY_NAME
-from feedload.sources.feeds import as_date, batch_days, read_feed_table
+from feedload.sources.feeds import as_date, batch_days, read_feed_table, read_table
 from feedload.sources.store import READ, OdsStore, new_run_id
-from feedload.spec import BATCH_DAY, BL_LIGNE_ACTIVE, CHANGED, FILE_NAME, NEW, FeedSpec
+from feedload.spec import BATCH_DAY, BL_LIGNE_ACTIVE, CHANGED, EXTRA_FIELDS, FILE_NAME, LINE_NO, NEW, FeedSpec, parents_first
 
 RESUME = "resume"
 REPLACE = "replace"
 
-# A callable that, given (spec, days), returns the records of those days of that feed.
+# A callable that, given (spec, days), returns the records of those days of that feed. It may have a
+# method files(spec, days) for their file names alone, as (batch_day, file_name).
 RecordSource = Callable[[FeedSpec, list[dt.date]], DataFrame]
 
 
-class OutOfOrderLoad(ValueError):
-    """A batch day older than the feed's latest loaded day was requested, or has new files."""
-
+class LandedTables:
+    """Records, and names of files, from the landed feed tables in ``folder``."""
 
-def landed_tables(spark: SparkSession, folder: str) -> RecordSource:
-    """Records from the landed feed tables in ``folder``."""
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def source(spec: FeedSpec, days: list[dt.date]) -> DataFrame:
-        return read_feed_table(spark, folder, spec, days)
+    def __call__(self, spec: FeedSpec, days: list[dt.date]) -> DataFrame:
+        return read_feed_table(self.spark, self.folder, spec, days)
 
-    return source
+    def files(self, spec: FeedSpec, days: list[dt.date]) -> DataFrame:
+        return read_table(self.spark, self.folder, spec.source_table).where(F.col(BATCH_DAY).isin(days)).select(BATCH_DAY, FILE_NAME)
 
 
 def prior_active(store: OdsStore, spec: FeedSpec, before: dt.date) -> DataFrame:
@@ -83,37 +90,36 @@ def prior_active(store: OdsStore, spec: FeedSpec, before: dt.date) -> DataFrame:
     return rebuilt.withColumn(BL_LIGNE_ACTIVE, F.lit(1))
 
 
-def _days_to_load(store: OdsStore, spec: FeedSpec, days: list[dt.date], mode: str) -> list[dt.date]:
-    owners = store.commits().owners(spec.name, spec.target_table)
-    todo = sorted(d for d in days if mode == REPLACE or d not in owners)
-    last = max(owners) if owners else None
-    if todo and last is not None:
-        newest_ok = todo[0] >= last if mode == REPLACE else todo[0] > last
-        if not newest_ok:
-            raise OutOfOrderLoad(
-                f"{spec.name}: cannot load {todo[0]} after {last} has been loaded; batches load in day order"
-            )
-    return todo
-
-
-def _day_with_late_files(store: OdsStore, spec: FeedSpec, source: RecordSource, days: list[dt.date]) -> list[dt.date]:
-    """The latest loaded day, if files came in after it was loaded; it must be loaded again.
-
-    Later days were decided without the files of an older day, so those are refused, not
-    dropped. So is a source that no longer has the day's earlier files.
-    """
+def _batch_to_load(
+    store: OdsStore, spec: FeedSpec, source: RecordSource, wanted: list[dt.date], mode: str, parents: list[FeedSpec]
+) -> tuple[list[dt.date], DataFrame | None]:
+    """The days of a feed to load, and their records (None if there is nothing to do)."""
     owners = store.commits().owners(spec.name, spec.target_table)
-    known = [d for d in days if d in owners]
-    if not known:
-        return []
-    loaded = store.read_classified(spec, known).select(BATCH_DAY, FILE_NAME).distinct().withColumn("was", F.lit(True))
-    given = source(spec, known).select(BATCH_DAY, FILE_NAME).distinct().withColumn("is", F.lit(True))
-    files = loaded.join(given, [BATCH_DAY, FILE_NAME], "full").groupBy(BATCH_DAY)
-    counts = files.agg(F.count("*").alias("n"), F.count("was").alias("was"), F.count("is").alias("is"))
-    late = {r[BATCH_DAY]: r["is"] == r["n"] for r in counts.where("n > was").collect()}
-    if late and (set(late) != {max(owners)} or not all(late.values())):
-        raise OutOfOrderLoad(f"{spec.name}: files arrived for {min(late)}, which is already loaded; load that day and all later ones again")
-    return sorted(late)
+    unread = set(wanted) if mode == REPLACE else set(wanted) - set(owners)
+    late, new_files = _late_files(store, spec, source, sorted(set(wanted) - unread))
+    # A day is out of date once a parent has loaded it, or an earlier day, after this feed did.
+    above = [(day, run) for p in parents for day, run in store.commits().owners(p.name, p.target_table).items()]
+    stale = {d for d, own in owners.items() if any(run > own and day <= d for day, run in above)}
+    changed = unread | set(late) | stale
+    if not changed:
+        return [], None
+    again = sorted(d for d in owners if d >= min(changed) and d not in unread)
+    parts = [source(spec, sorted(unread))] if unread else []
+    if again:
+        kept = [FILE_NAME, LINE_NO, BATCH_DAY, *spec.field_names, EXTRA_FIELDS]
+        parts.append(store.read_classified(spec, again).select(*kept))
+    if late:
+        parts.append(source(spec, late).join(new_files, [BATCH_DAY, FILE_NAME], "left_semi"))
+    return sorted(unread | set(again)), reduce(DataFrame.unionByName, parts)
+
+
+def _late_files(store: OdsStore, spec: FeedSpec, source: RecordSource, days: list[dt.date]) -> tuple[list[dt.date], DataFrame | None]:
+    """Loaded days that have new files, and these files. Only names are read, of the given days."""
+    if not days:
+        return [], None
+    given = source.files(spec, days) if hasattr(source, "files") else source(spec, days).select(BATCH_DAY, FILE_NAME)
+    new = given.distinct().join(store.read_files(spec, days), [BATCH_DAY, FILE_NAME], "left_anti")
+    return sorted(r[0] for r in new.select(BATCH_DAY).distinct().collect()), new
 
 
 def classify_batch(
@@ -123,14 +129,18 @@ def classify_batch(
     days: list[dt.date],
     tokens: Iterable[str] | None = None,
     prior: DataFrame | None = None,
+    catalog: Mapping[str, FeedSpec] = FEEDS_BY_NAME,
 ) -> DataFrame:
     """Every record of the batch with its one outcome: a reject reason, or NEW, CHANGED,
     UNCHANGED (dimensions) or NEW, SKIPPED (fact), against the store before ``days[0]``."""
     cleaned = clean_feed(records, spec, tokens)
     parents = {}
     for fk in spec.foreign_keys:
-        parent = FEEDS_BY_NAME[fk.parent]
-        parents[fk.parent] = parent_first_days(store.read_dimension(parent), fk.parent_column)
+        parent = catalog[fk.parent]
+        last = store.commits().last_day(parent.name, parent.target_table)
+        # The daily run needs the active rows only: no key that is active now can have come later.
+        rows = store.read_current(parent) if last is None or last <= days[0] else store.read_dimension(parent)
+        parents[fk.parent] = parent_first_days(rows, fk.parent_column)
     checked = check_foreign_keys(cleaned, spec.foreign_keys, parents)
     for c in (ORPHAN_COLUMN, ORPHAN_PARENT, ORPHAN_VALUE):
         if c not in checked.columns:
@@ -156,13 +166,14 @@ def load_feed(
     run: str,
     tokens: Iterable[str] | None = None,
     on_step: Callable[[str], None] | None = None,
+    catalog: Mapping[str, FeedSpec] = FEEDS_BY_NAME,
 ) -> None:
     """Load the given days of one feed as part of run ``run``, and commit them."""
     step = on_step or (lambda name: None)
     started = time.monotonic()
     spark = store.spark
     prior = prior_active(store, spec, days[0]) if spec.is_dimension else None
-    classified = classify_batch(store, spec, records, days, tokens, prior)
+    classified = classify_batch(store, spec, records, days, tokens, prior, catalog)
     staging = store.path("_staging", f"run={run}", f"feed={spec.name}")
     classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -179,17 +190,10 @@ def load_feed(
         store.write_fact(run, spec, add_audit_columns(new, spec).withColumn(BATCH_DAY, F.to_date("dt_insertion")))
     step(f"{spec.name}:table")
 
-    # The report counts: one small aggregate of the staged batch, assembled on the driver
-    # (a few rows per day), so that the counts come from the very rows that were written.
-    counted = staged.groupBy(BATCH_DAY, OUTCOME).agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set(FILE_NAME).alias("files")
-    ).collect()
-    rows, read, files = [], {d: 0 for d in days}, {d: set() for d in days}
-    for r in counted:
-        rows.append((r[BATCH_DAY], r[OUTCOME], r["n"], len(r["files"])))
-        read[r[BATCH_DAY]] = read.get(r[BATCH_DAY], 0) + r["n"]
-        files.setdefault(r[BATCH_DAY], set()).update(r["files"])
-    rows += [(d, READ, n, len(files[d])) for d, n in read.items()]
+    # The report counts come from the very rows that were written; the driver gets those per day.
+    store.write_files(run, spec, staged)
+    rows = [(r[BATCH_DAY], r["outcome"], r["n"], r["files"]) for r in store.day_counts(run, spec).collect()]
+    rows += [(d, READ, 0, 0) for d in set(days) - {r[0] for r in rows}]
     step(f"{spec.name}:commit")
     store.commit(run, spec.name, rows, time.monotonic() - started)
     step(f"{spec.name}:done")
@@ -199,34 +203,37 @@ def load_feeds(
     spark: SparkSession,
     source: RecordSource | str,
     store: OdsStore | str,
-    days: Iterable[str | dt.date] | None = None,
+    days: Iterable[str | dt.date] | Mapping[str, Iterable[str | dt.date]] | None = None,
     feeds: Sequence[FeedSpec] = FEEDS,
     mode: str = RESUME,
-    tokens: Iterable[str] | None = None,
+    tokens: Iterable[str] | Mapping[str, Iterable[str]] | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load batch days of several feeds, parents first, and return their load report.
 
     ``source`` is a folder of landed feed tables or a ``RecordSource``; ``store`` a store root
     or ``OdsStore``. ``days`` defaults to every day found in the feeds' tables (a folder source
-    only). The report has one row per batch day, feed and outcome with at least one record.
+    only); given by feed name, feeds without days are only decided again if a parent changed.
+    ``tokens`` are the texts taken for missing values, for all fields or by field name. The report
+    has one row per batch day, feed and outcome with at least one record, of all days loaded.
     """
     if isinstance(store, str):
         store = OdsStore(spark, store)
     if mode not in (RESUME, REPLACE):
         raise ValueError(f"mode must be {RESUME!r} or {REPLACE!r}")
     if isinstance(source, str):
-        folder = source
-        source = landed_tables(spark, folder)
-        wanted = sorted({as_date(d) for d in days}) if days is not None else batch_days(spark, folder, feeds)
-    else:
-        if days is None:
-            raise ValueError("days are required when records come from a callable source")
-        wanted = sorted({as_date(d) for d in days})
+        days = batch_days(spark, source, feeds) if days is None else days
+        source = LandedTables(spark, source)
+    elif days is None:
+        raise ValueError("days are required when records come from a callable source")
+    days = days if isinstance(days, Mapping) else dict.fromkeys((s.name for s in feeds), list(days))
+    wanted = {name: sorted({as_date(d) for d in some}) for name, some in days.items()}
+    catalog = FEEDS_BY_NAME | {s.name: s for s in feeds}
     run = new_run_id()
-    ordered = sorted(feeds, key=lambda s: [f.name for f in FEEDS].index(s.name) if s.name in FEEDS_BY_NAME else 99)
+    ordered = parents_first(feeds)
     root = store.root
     futures: dict[str, Future] = {}
+    loaded: dict[str, list[dt.date]] = {}
 
     def load_one(spec: FeedSpec) -> None:
         # A feed starts once the parents it checks against have committed; each task reads
@@ -235,11 +242,11 @@ def load_feeds(
             if fk.parent in futures:
                 futures[fk.parent].result()
         own = OdsStore(spark, root)
-        todo = _days_to_load(own, spec, wanted, mode)
-        if mode == RESUME:
-            todo = _day_with_late_files(own, spec, source, wanted) + todo
+        parents = [catalog[fk.parent] for fk in spec.foreign_keys]
+        todo, records = _batch_to_load(own, spec, source, wanted.get(spec.name, []), mode, parents)
+        loaded[spec.name] = todo
         if todo:
-            load_feed(own, spec, source(spec, todo), todo, run, tokens, on_step)
+            load_feed(own, spec, records, todo, run, tokens, on_step, catalog)
 
     # Independent chains of feeds (categories -> sub-categories -> products, client types ->
     # clients) run as concurrent Spark jobs; the sales feed waits for both.
@@ -256,7 +263,7 @@ def load_feeds(
         raise errors[0]
     store = OdsStore(spark, root)
     report = store.report([s.name for s in feeds], {s.name: s.target_table for s in feeds})
-    return report.where(F.col(BATCH_DAY).isin(wanted))
+    return report.where(F.col(BATCH_DAY).isin(sorted({d for some in (*wanted.values(), *loaded.values()) for d in some})))
 
 
 def report_by_feed(report: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ Layout under the store root::
     <table>/run=<id>/kind=expired/expired_on=<day>/     rows the run deactivated on that day
     ods_vente/run=<id>/batch_day=<day>/                 fact rows inserted by the batch of that day
     ods_rejet/run=<id>/feed=<FEED>/batch_day=<day>/     rejected records of that batch
+    _staging/run=<id>/feed=<FEED>/                      every record with its outcome
+    _files/run=<id>/feed=<FEED>/                        per file and outcome, the record count
     _commits/run=<id>/feed=<FEED>/                      per batch day and outcome, the record count
 
 Every stored row belongs to one batch, a (feed, batch day). The visible rows of a batch are
@@ -68,6 +70,15 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
 # Outcome written once per covered batch day, counting the records read; it marks the batch
 # as processed by the run even when every record was rejected.
 READ = "READ"
@@ -335,6 +346,29 @@ class OdsStore:
         df = df.where(F.concat_ws("|", F.col("run").cast("string"), F.col("batch_day").cast("string")).isin(owned))
         return df.drop("run", "feed")
 
+    def write_files(self, run: str, spec: FeedSpec, classified: DataFrame) -> None:
+        """Count a run's records per file and outcome."""
+        counts = classified.groupBy("batch_day", "file_name", "outcome").agg(F.count("*").alias("n"))
+        counts.write.mode("overwrite").parquet(self.path("_files", f"run={run}", f"feed={spec.name}"))
+
+    def day_counts(self, run: str, spec: FeedSpec) -> DataFrame:
+        """(batch_day, outcome, n, files) of a run, with one READ row per day over all outcomes."""
+        counts = self.spark.read.schema(FILE_SCHEMA).parquet(self.path("_files", f"run={run}", f"feed={spec.name}"))
+        read = counts.groupBy("batch_day", F.lit(READ).alias("outcome")).agg(F.sum("n").alias("n"), F.count_distinct("file_name").alias("files"))
+        return read.union(counts.groupBy("batch_day", "outcome").agg(F.sum("n"), F.count("*")))
+
+    def read_files(self, spec: FeedSpec, days: list[dt.date] | None = None) -> DataFrame:
+        """(batch_day, file_name, outcome, n) of the visible batches of a feed: what each file brought."""
+        owners = self.commits().owners(spec.name, spec.target_table)
+        owned = [f"{r}|{d.isoformat()}" for d, r in owners.items() if days is None or d in days]
+        if not owned:
+            return self._empty(FILE_SCHEMA)
+        runs = sorted({o.partition("|")[0] for o in owned})
+        base = self.path("_files")
+        schema = T.StructType([*FILE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("feed", T.StringType())])
+        df = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/run={r}/feed={spec.name}" for r in runs])
+        return df.where(F.concat_ws("|", "run", F.col("batch_day").cast("string")).isin(owned)).select(*FILE_SCHEMA.names)
+
     def read_as_of(self, spec: FeedSpec, day: dt.date) -> DataFrame:
         """A dimension as it stood at the end of ``day``: rows inserted by then, with the
         active flag on the latest version of each key."""

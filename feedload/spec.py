@@ -7,6 +7,7 @@ never branches on a feed's name, so adding a feed means adding a spec.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -123,6 +124,19 @@ class FeedSpec:
         raise KeyError(f"feed {self.name} has no field {name}")
 
 
+def parents_first(specs: Iterable) -> list:
+    """The given specs, each after those its foreign keys name; otherwise in the order given."""
+    waiting, ordered = list(specs), []
+    while waiting:
+        names = {s.name for s in waiting}
+        ready = [s for s in waiting if not names & {fk.parent for fk in s.foreign_keys} - {s.name}]
+        if not ready:
+            raise ValueError(f"foreign keys form a circle among {sorted(names)}")
+        ordered.append(ready[0])
+        waiting.remove(ready[0])
+    return ordered
+
+
 # Columns every landed feed record carries besides its business fields.
 FILE_NAME = "file_name"
 LINE_NO = "line_no"

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import day, file_of, write_landed
-from feedload.plans.load import REPLACE, OutOfOrderLoad, load_feeds
-from feedload.retail import CATEGORIE, CLIENT, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
+from feedload.plans.load import REPLACE, load_feeds
+from feedload.retail import CATEGORIE, CLIENT, FEEDS, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
 from feedload.sources.store import OdsStore
 
 
@@ -172,24 +172,61 @@ def test_day_by_day_equals_all_days_at_once(spark, small, tmp_path):
     assert _report(daily, feeds) == _report(once, feeds)
 
 
-def test_out_of_order_day_is_refused(spark, folder):
-    rows = [(file_of(CATEGORIE, day(d)), 1, day(d), "K", str(d)) for d in (4, 5)]
-    write_landed(spark, folder, CATEGORIE, rows)
-    store = OdsStore(spark, f"{folder}/ods")
-    load_feeds(spark, folder, store, days=[day(5)], feeds=[CATEGORIE])
-    with pytest.raises(ValueError):
-        load_feeds(spark, folder, OdsStore(spark, store.root), days=[day(4)], feeds=[CATEGORIE])
-
-
-def test_late_files_reload_the_latest_day_and_are_refused_for_older_ones(spark, folder):
-    record = lambda d, n: (file_of(TYPE_CLIENT, day(d), n), 1, day(d), f"T{d}{n}", "label")
-    keys = lambda: sorted(r[0] for r in OdsStore(spark, f"{folder}/ods").read_dimension(TYPE_CLIENT).select("cd_type_client").collect())
-    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(5, 0)])
-    load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
-    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(5, 0), record(5, 1)])
-    load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
-    assert keys() == ["T40", "T50", "T51"]
-    write_landed(spark, folder, TYPE_CLIENT, [record(4, 0), record(4, 1), record(5, 0), record(5, 1)])
-    with pytest.raises(OutOfOrderLoad):
-        load_feeds(spark, folder, f"{folder}/ods", feeds=[TYPE_CLIENT])
-    assert keys() == ["T40", "T50", "T51"]
+def _everything(spark, root):
+    """All that a store holds: tables, reject log and report."""
+    store = OdsStore(spark, root)
+    tables = [_rows(store.read_table(s), *store.read_table(s).columns) for s in FEEDS]
+    rejects = store.read_rejects()
+    return [*tables, _rows(rejects, *rejects.columns), _report(store, FEEDS)]
+
+
+def _busy_feeds():
+    """Records of six feeds over three days that depend on each other across days."""
+    rows = {s.name: [] for s in FEEDS}
+    add = lambda spec, d, n, *fields: rows[spec.name].append((file_of(spec, day(d), n), len(rows[spec.name]) + 1, day(d), *fields))
+    for d in (4, 5, 6):
+        add(CATEGORIE, d, 0, f"C{d}", "c")
+        add(CATEGORIE, d, 0, "C", str(d % 2))
+        add(SOUS_CATEGORIE, d, 0, f"S{d}", "s", f"C{d - 1}")  # stored only if the day before is
+        add(SOUS_CATEGORIE, d, 0, f"S{d - 1}", "s", f"C{d - 1}")
+        add(TYPE_CLIENT, d, 0, f"T{d}", "t")
+        add(CLIENT, d, 0, "CL", "N", "P", None, f"V{d % 2}", "F", "R", "T5" if d > 4 else "T4")
+        add(PRODUIT, d, 0, "P5", "p", str(d), "2.5", "S5")
+        add(VENTE, d, 0, "V", "P5", "2024-03-03 10:00:00", "CL", str(d), "1", "2")
+        add(VENTE, d, 1, f"V{d}", "P5", "2024-03-03 10:00:00", "CL", "1", "1", "2")
+    return rows
+
+
+def _load_only(spark, folder, rows, root, wanted, days=None):
+    """Land the records that ``wanted`` (feed, record) chooses, and load them."""
+    for spec in FEEDS:
+        write_landed(spark, folder, spec, [r for r in rows[spec.name] if wanted(spec, r)])
+    load_feeds(spark, folder, root, days=days)
+
+
+def test_a_missed_day_and_a_late_parent_file_correct_all_that_follows(spark, folder):
+    rows = _busy_feeds()
+    _load_only(spark, folder, rows, f"{folder}/whole", lambda spec, r: True)
+    whole = _everything(spark, f"{folder}/whole")
+    _load_only(spark, folder, rows, f"{folder}/missed", lambda spec, r: r[2] != day(5))
+    assert _everything(spark, f"{folder}/missed") != whole
+    _load_only(spark, folder, rows, f"{folder}/missed", lambda spec, r: r[2] == day(5), [day(5)])  # earlier files are gone
+    assert _everything(spark, f"{folder}/missed") == whole
+    # Only the file of one parent comes late, after all days were loaded without it.
+    parent = lambda spec, r: spec is CATEGORIE and r[2] == day(4)
+    _load_only(spark, folder, rows, f"{folder}/parent", lambda spec, r: not parent(spec, r))
+    assert _everything(spark, f"{folder}/parent") != whole
+    _load_only(spark, folder, rows, f"{folder}/parent", lambda spec, r: True)
+    assert _everything(spark, f"{folder}/parent") == whole
+    load_feeds(spark, folder, f"{folder}/parent")  # nothing is new
+    assert len({r[5] for r in OdsStore(spark, f"{folder}/parent").commits().rows}) == 2
+
+
+def test_a_second_file_of_an_older_day_is_added_once(spark, folder):
+    rows = _busy_feeds()
+    _load_only(spark, folder, rows, f"{folder}/whole", lambda spec, r: True)
+    _load_only(spark, folder, rows, f"{folder}/parts", lambda spec, r: "001" not in r[0])
+    _load_only(spark, folder, rows, f"{folder}/parts", lambda spec, r: "001" in r[0] or spec is not VENTE)
+    assert _everything(spark, f"{folder}/parts") == _everything(spark, f"{folder}/whole")
+    load_feeds(spark, folder, f"{folder}/whole", days=[day(5)], mode=REPLACE)
+    assert _everything(spark, f"{folder}/whole")[5] != _everything(spark, f"{folder}/parts")[5]  # replaced by what is there now

@@ -10,7 +10,7 @@ from feedload.jobs import loading
 def test_answers_follow_changed_feeds_and_need_only_their_own(spark, small, tmp_path):
     """The folder holds the category feed only, and that file is replaced between two calls."""
     landed = tmp_path / "feed_category.parquet"
-    shutil.copy(f"{small}/feed_category.parquet", landed)
+    shutil.copyfile(f"{small}/feed_category.parquet", landed)
     first = {r.cd_categorie for r in loading.category_history(spark, str(tmp_path)).collect()}
     gone = min(first)
     feed = spark.read.parquet(f"{small}/feed_category.parquet")

@@ -44,7 +44,7 @@ def store_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/feedload/stores/{name}"
 
 
-def _landed_state(spark: SparkSession, folder: str) -> str:
+def landed_state(spark: SparkSession, folder: str) -> str:
     """A digest of the landed feed files' names, sizes and times; no file content is read."""
     tables = table_path(folder, "{" + ",".join(spec.source_table for spec in FEEDS) + "}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
@@ -55,7 +55,7 @@ def _landed_state(spark: SparkSession, folder: str) -> str:
 
 def full_store(spark: SparkSession, folder: str, *needed: FeedSpec) -> OdsStore:
     """A store holding every batch day of the ``needed`` feeds (default: all) and their parents."""
-    store = OdsStore(spark, store_root(spark, f"full-{_landed_state(spark, folder)}-{_code_digest()}"))
+    store = OdsStore(spark, store_root(spark, f"full-{landed_state(spark, folder)}-{_code_digest()}"))
     commits = store.commits()
     missing = [s for s in with_parents(needed or FEEDS) if not commits.owners(s.name, s.target_table)]
     if missing:

@@ -10,16 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedload.functions.missing import DEFAULT_MISSING_TOKENS
 from feedload.jobs import sqltext as sq
 from feedload.jobs.common import LAST_DAY, fresh_store, full_store
 from feedload.operators.integrity import active_uniqueness
 from feedload.operators.rejects import REJECT_MESSAGES
-from feedload.plans.load import REPLACE, load_feeds, report_by_feed
+from feedload.plans.load import REPLACE, RecordSource, load_feeds, report_by_feed
+from feedload.plans.retry import retry_orphans
 from feedload.retail import CATEGORIE, CLIENT, DIMENSIONS, FEEDS, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT, VENTE
+from feedload.sources.delimited import DeliveredFiles
 from feedload.sources.feeds import batch_days
 from feedload.sources.store import REJECT_TABLE, OdsStore, stored_columns
 from feedload.spec import BL_LIGNE_ACTIVE, DT_INSERTION
@@ -194,46 +200,121 @@ def product_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_timings(spark: SparkSession, folder: str) -> DataFrame:
-    """Seconds taken per feed and per load run, with files and records, and a total per run."""
+    """Seconds per file, per feed and in total of a full load, with the records read.
+
+    A feed's files are read side by side, so each gets the part of its feed's time that its records
+    make up. Feeds load side by side too: their times add up to more than the total."""
     store = fresh_store(spark, "timed")
     started = time.monotonic()
     load_feeds(spark, folder, store)
     seconds = time.monotonic() - started
-    t = store.timings()
-    total = t.groupBy("run").agg(
-        F.lit("TOTAL").alias("feed"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.sum("n_files").alias("n_files"),
-        F.sum("records_read").alias("records_read"),
-        F.lit(seconds).alias("seconds"),  # feeds load side by side, so theirs don't add up to it
-    )
-    out = t.unionByName(total)
-    return out.withColumn(
-        "records_per_second", F.when(F.col("seconds") > 0, F.col("records_read") / F.col("seconds"))
-    )
+    feeds = store.timings().select("feed", "first_day", "last_day", "n_files", "records_read", "seconds")
+    files = reduce(DataFrame.union, [store.read_files(spec).select(F.lit(spec.name).alias("feed"), "batch_day", "file_name", "n") for spec in FEEDS])
+    files = files.groupBy("feed", "batch_day", "file_name").agg(F.sum("n").alias("n"))
+    share = F.col("seconds") * F.col("n") / F.col("records_read")
+    per_file = files.join(feeds, "feed").select("feed", "file_name", F.col("batch_day").alias("first_day"), F.col("batch_day").alias("last_day"), F.lit(1).alias("n_files"), F.col("n").alias("records_read"), share.alias("seconds"))
+    per_feed = feeds.select("feed", F.lit(None).cast("string").alias("file_name"), *feeds.columns[1:])
+    sums = F.min("first_day"), F.max("last_day"), F.sum("n_files"), F.sum("records_read"), F.lit(seconds)
+    out = per_file.union(per_feed).union(feeds.agg(F.lit("TOTAL"), F.lit(None).cast("string"), *sums))
+    return out.withColumn("records_per_second", F.try_divide("records_read", "seconds"))
+
+
+def replace_last_day(spark: SparkSession, folder: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """Load every day, then the last one again in place of its first load; that day's report."""
+    store = fresh_store(spark, "replace")
+    load_feeds(spark, folder, store)
+    return load_feeds(spark, folder, store, days=[day], mode=REPLACE).select("batch_day", "feed", "outcome", "n")
+
+
+def _tables(store: OdsStore) -> dict[str, DataFrame]:
+    """The seven stored tables as they are now; they stay readable after later loads."""
+    return {s.target_table: store.read_table(s) for s in FEEDS} | {REJECT_TABLE: store.read_rejects().drop("lb_message_rejet")}
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows_before, rows_after, rows_removed, rows_added, comparing whole rows with their copies."""
+    side = lambda rows, b, a: rows.select(F.struct(*before.columns).alias("row"), F.lit(b).alias("b"), F.lit(a).alias("a"))
+    each = side(before, 1, 0).union(side(after, 0, 1)).groupBy("row").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+    gone, new = F.greatest(F.col("b") - F.col("a"), F.lit(0)), F.greatest(F.col("a") - F.col("b"), F.lit(0))
+    return each.agg(total(F.col("b"), "rows_before"), total(F.col("a"), "rows_after"), total(gone, "rows_removed"), total(new, "rows_added"))
+
+
+def load_missed_day(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 3, 8)) -> DataFrame:
+    """Load all days but one, then that one: what it changed in each stored table."""
+    store = fresh_store(spark, "missed")
+    load_feeds(spark, folder, store, days=[d for d in batch_days(spark, folder, FEEDS) if d != day])
+    before = _tables(OdsStore(spark, store.root))
+    load_feeds(spark, folder, store, days=[day])
+    after = _tables(OdsStore(spark, store.root))
+    return reduce(DataFrame.union, [row_changes(before[t], after[t]).select(F.lit(t).alias("table_name"), "*") for t in before])
+
+
+def load_deliveries(spark: SparkSession, deliveries: list[RecordSource], days: list[dt.date]) -> DataFrame:
+    """Load each day as often as files were delivered; the report after each delivery.
+
+    ``deliveries`` are sources that hold all files there are after the first, second, ... delivery."""
+    store, reports = fresh_store(spark, "deliveries"), []
+    for day in days:
+        for number, source in enumerate(deliveries, 1):
+            report = load_feeds(spark, source, store, days=[day]).where(F.col("batch_day") == F.lit(day))
+            reports.append(report.select("batch_day", F.lit(number).alias("delivery"), "feed", "outcome", "n"))
+    return reduce(DataFrame.union, reports)
+
 
+def file_report(store: OdsStore) -> DataFrame:
+    """Per file: records read, rejected, inserted, changed, unchanged and skipped."""
+    files = reduce(DataFrame.union, [store.read_files(s).select("batch_day", F.lit(s.name).alias("feed"), "file_name", "outcome", "n") for s in FEEDS])
+    return report_by_feed(files, "file_name")
 
-__all__ = [
-    "load_all_days",
-    "load_one_day",
-    "category_history",
-    "subcategory_history",
-    "client_type_history",
-    "client_history",
-    "product_history",
-    "sales_fact",
-    "load_report",
-    "resume_load",
-    "reload_last_day",
-    "table_counts",
-    "active_key_check",
-    "purge_tables",
-    "clients_as_of",
-    "active_products",
-    "product_rows",
-    "load_timings",
-]
+
+def load_delivered_files(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
+    """Load days from the delivered files below ``root``; the counts of every file."""
+    store = fresh_store(spark, "files")
+    load_feeds(spark, DeliveredFiles(spark, root), store, days=days)
+    return file_report(OdsStore(spark, store.root))
+
+
+def load_growing_clients(spark: SparkSession, root: str, days: list[dt.date], added: str, since: dt.date) -> DataFrame:
+    """Load client files that have the column ``added`` only from day ``since`` on; all stored rows.
+
+    Until then the client table has no such column. Then it has, and rows stored before hold nulls."""
+    store = fresh_store(spark, "growing")
+    before = replace(CLIENT, fields=tuple(f for f in CLIENT.fields if f.name != added))
+    for spec, some in ((before, [d for d in days if d < since]), (CLIENT, [d for d in days if d >= since])):
+        load_feeds(spark, DeliveredFiles(spark, root), store, days=some, feeds=[TYPE_CLIENT, spec])
+    return OdsStore(spark, store.root).read_dimension(CLIENT)
+
+
+def retried_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every day, then retry all records that had no parent; what became of each."""
+    store = fresh_store(spark, "retry")
+    load_feeds(spark, folder, store)
+    return retry_orphans(OdsStore(spark, store.root)).select("feed", "batch_day", "file_name", "line_no", "outcome")
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the seven tables of a fully loaded store by empty ones; their declared columns."""
+    store = fresh_store(spark, "create")
+    load_feeds(spark, folder, store)
+    run = store.create_tables([*FEEDS, REJECT_TABLE])
+    counts = stored_table_counts(OdsStore(spark, store.root)).select("table_name", F.col("rows").cast("bigint").alias("n_rows"))
+    return store.read_declared(run).join(counts, "table_name").select("table_name", "column_name", "data_type", "required", "n_rows")
+
+
+def preview_rules(
+    spark: SparkSession, folder: str, tokens: Mapping[str, Iterable[str]] = {"region_client": [t for t in DEFAULT_MISSING_TOKENS if t != "NA"]}
+) -> DataFrame:
+    """How many records of each feed would fare differently with other missing-value ``tokens`` per
+    field; by default, with NA as a real region. Both rule sets load into stores of their own."""
+    old = full_store(spark, folder)
+    new = fresh_store(spark, "preview")
+    load_feeds(spark, folder, new, tokens=tokens)
+    new, parts = OdsStore(spark, new.root), []
+    for spec in FEEDS:
+        is_, will = [store.read_classified(spec).select("file_name", "line_no", F.col("outcome").alias(name)) for store, name in ((old, "old_outcome"), (new, "new_outcome"))]
+        parts.append(is_.join(will, ["file_name", "line_no"]).groupBy(F.lit(spec.name).alias("feed"), "old_outcome", "new_outcome").agg(F.count("*").alias("n")))
+    return reduce(DataFrame.union, parts)
 
 
 # ---------------------------------------------------------------------------- reference SQL

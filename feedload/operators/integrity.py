@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedload.operators.quality import REASON, first_in_group, is_kept
-from feedload.spec import BATCH_DAY, DT_INSERTION, KEY_CONFLICT, ORPHAN, FeedSpec, ForeignKey
+from feedload.spec import BATCH_DAY, DT_INSERTION, FILE_NAME, KEY_CONFLICT, LINE_NO, ORPHAN, FeedSpec, ForeignKey
 
 ORPHAN_COLUMN = "orphan_column"
 ORPHAN_PARENT = "orphan_parent"
@@ -72,12 +72,12 @@ def check_foreign_keys(
     return out.drop(*[f"__{name}{i}" for name in ("pk", "first", "hash") for i in range(len(foreign_keys))])
 
 
-def mark_key_conflicts(checked: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Among the surviving records of one batch day sharing a key, the last in file order wins;
+def mark_key_conflicts(checked: DataFrame, spec: FeedSpec, order: Sequence[str] = (FILE_NAME, LINE_NO)) -> DataFrame:
+    """Among the surviving records of one batch day sharing a key, the last in ``order`` wins;
     the others get reason KEY_CONFLICT. Adds ``winner_file_name`` and ``winner_line_no``."""
     flagged = checked.withColumn("__candidate", F.col(REASON).isNull())
-    marked = first_in_group(flagged, ["__candidate", BATCH_DAY, *spec.key], last=True, prefix="winner_")
-    lost = F.col("__candidate") & ~is_kept(prefix="winner_")
+    marked = first_in_group(flagged, ["__candidate", BATCH_DAY, *spec.key], order, last=True, prefix="winner_")
+    lost = F.col("__candidate") & ~is_kept(order, prefix="winner_")
     return marked.withColumn(REASON, F.coalesce(F.col(REASON), F.when(lost, F.lit(KEY_CONFLICT)))).drop(
         "__candidate"
     )

@@ -43,16 +43,16 @@ OUTCOME = "outcome"
 # ---------------------------------------------------------------------------- audit columns
 
 
-def add_audit_columns(records: DataFrame, spec: FeedSpec) -> DataFrame:
+def add_audit_columns(records: DataFrame, spec: FeedSpec, kept: Sequence[str] = ()) -> DataFrame:
     """Stored-row shape of clean records: typed fields, file name, batch time, active flag
     (dimensions only) and job name. The batch time is the record's batch day at 00:00, one
-    value per batch, never the wall clock."""
+    value per batch, never the wall clock. ``kept`` names columns of the records to keep besides."""
     cols = [F.col(c).alias(f.name) for c, f in zip(value_columns(spec), spec.fields)]
     cols += [F.col(FILE_NAME).alias(LB_NOM_FICHIER), batch_time(BATCH_DAY).alias(DT_INSERTION)]
     if spec.is_dimension:
         cols.append(F.lit(1).alias(BL_LIGNE_ACTIVE))
     cols.append(F.lit(spec.job).alias(LB_JOB_NAME))
-    return records.select(*cols)
+    return records.select(*cols, *kept)
 
 
 # ---------------------------------------------------------------------------- comparison
@@ -233,3 +233,24 @@ def classify_fact(survivors: DataFrame, stored_keys: DataFrame, spec: FeedSpec,
         .otherwise(F.lit(SKIPPED))
     )
     return out.withColumn(OUTCOME, outcome).drop("__first", "__known")
+
+
+# ---------------------------------------------------------------------------- as-of lookup
+
+
+def with_version_of(rows: DataFrame, versions: DataFrame, key: dict[str, str], when: str, valid_from: str, fields: Sequence[str]) -> DataFrame:
+    """``rows`` with ``fields`` of the version that was valid at each row's time ``when``.
+
+    ``key`` maps columns of ``rows`` to those of ``versions``; the valid version is the last with
+    ``valid_from`` at or before the time, and its fields are null if there is none. Versions are
+    first gathered into one row per key, so the join never multiplies rows by versions. A key has
+    one version per load at most. The key's hash lets adaptive execution split the rows of a hot key.
+    """
+    names = {f"__k{i}": theirs for i, theirs in enumerate(key.values())}
+    one = F.struct(F.col(valid_from).alias("__from"), *[F.col(f).alias(f"__{f}") for f in fields])
+    gathered = versions.groupBy(*[F.col(c).alias(k) for k, c in names.items()]).agg(F.array_sort(F.collect_list(one)).alias("__versions"))
+    gathered = gathered.withColumn("__hash", F.xxhash64(*names))
+    same = [F.col(ours) == F.col(k) for ours, k in zip(key, names)] + [F.xxhash64(*key) == F.col("__hash")]
+    valid = F.try_element_at(F.filter("__versions", lambda v: v["__from"] <= F.col(when)), F.lit(-1))
+    found = rows.join(gathered, same, "left").withColumn("__valid", valid)
+    return found.select(*rows.columns, *[F.col(f"__valid.__{f}").alias(f) for f in fields])

@@ -266,10 +266,10 @@ def load_feeds(
     return report.where(F.col(BATCH_DAY).isin(sorted({d for some in (*wanted.values(), *loaded.values()) for d in some})))
 
 
-def report_by_feed(report: DataFrame) -> DataFrame:
-    """Pivot a load report to one row per batch day and feed with a column per outcome."""
+def report_by_feed(report: DataFrame, *more: str) -> DataFrame:
+    """Pivot a load report to one row per batch day, feed and ``more`` columns, with a column per outcome."""
     rejected = F.sum(F.when(~F.col("outcome").isin("NEW", "CHANGED", "UNCHANGED", "SKIPPED"), F.col("n")))
-    return report.groupBy(BATCH_DAY, "feed").agg(
+    return report.groupBy(BATCH_DAY, "feed", *more).agg(
         F.sum("n").cast("bigint").alias("records_read"),
         F.coalesce(rejected, F.lit(0)).cast("bigint").alias("rejected"),
         *[

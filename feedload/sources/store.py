@@ -11,6 +11,8 @@ Layout under the store root::
     <table>/run=<id>/kind=expired/expired_on=<day>/     rows the run deactivated on that day
     ods_vente/run=<id>/batch_day=<day>/                 fact rows inserted by the batch of that day
     ods_rejet/run=<id>/feed=<FEED>/batch_day=<day>/     rejected records of that batch
+    _recovered/run=<id>/feed=<FEED>/                    rejected records stored by a later retry
+    _declared/run=<id>/                                 columns of tables created empty
     _staging/run=<id>/feed=<FEED>/                      every record with its outcome
     _files/run=<id>/feed=<FEED>/                        per file and outcome, the record count
     _commits/run=<id>/feed=<FEED>/                      per batch day and outcome, the record count
@@ -45,15 +47,15 @@ from feedload.spec import (
 
 REJECT_SCHEMA = T.StructType(
     [
-        T.StructField("lb_chemin_fichier", T.StringType()),
-        T.StructField("lb_nom_fichier", T.StringType()),
-        T.StructField("num_ligne_rejet", T.LongType()),
-        T.StructField("lb_ligne_rejet", T.StringType()),
-        T.StructField("lb_message_rejet", T.StringType()),
-        T.StructField("lb_nom_flux", T.StringType()),
-        T.StructField("dt_rejet", T.TimestampNTZType()),
-        T.StructField("lb_job_name", T.StringType()),
-        T.StructField("cd_motif_rejet", T.StringType()),
+        T.StructField("lb_chemin_fichier", T.StringType(), False),
+        T.StructField("lb_nom_fichier", T.StringType(), False),
+        T.StructField("num_ligne_rejet", T.LongType(), False),
+        T.StructField("lb_ligne_rejet", T.StringType(), False),
+        T.StructField("lb_message_rejet", T.StringType(), False),
+        T.StructField("lb_nom_flux", T.StringType(), False),
+        T.StructField("dt_rejet", T.TimestampNTZType(), False),
+        T.StructField("lb_job_name", T.StringType(), False),
+        T.StructField("cd_motif_rejet", T.StringType(), False),
     ]
 )
 REJECT_COLUMNS = [f.name for f in REJECT_SCHEMA.fields]
@@ -83,6 +85,7 @@ FILE_SCHEMA = T.StructType(
 # as processed by the run even when every record was rejected.
 READ = "READ"
 PURGED = "PURGED"
+RECOVERED = "RECOVERED"
 REJECT_TABLE = "ods_rejet"
 
 
@@ -99,6 +102,12 @@ def stored_schema(spec: FeedSpec) -> T.StructType:
     return T.StructType(fields)
 
 
+def declared_columns(spec: FeedSpec) -> list[T.StructField]:
+    """Columns of a stored table; only optional fields may be null."""
+    optional = {f.name for f in spec.fields if not f.required}
+    return [T.StructField(f.name, f.dataType, f.name in optional) for f in stored_schema(spec).fields]
+
+
 def stored_columns(spec: FeedSpec) -> list[str]:
     return [f.name for f in stored_schema(spec).fields]
 
@@ -131,9 +140,15 @@ class Commits:
         return owner
 
     def latest_run(self, feed: str, table: str) -> str | None:
-        runs = [r[5] for r in self._live(feed, table)]
+        runs = [r[5] for r in self._live(feed, table) if r[1] == READ]
         return max(runs) if runs else None
 
+    def recovered(self, feed: str, table: str, after: str | None = None) -> set[tuple[str, dt.date]]:
+        """(run, batch day) of retries that still hold: the day wasn't loaded again since."""
+        owners = self.owners(feed, table)
+        kept = {(r[5], r[0]) for r in self._live(feed, table) if r[1] == RECOVERED}
+        return {(run, day) for run, day in kept if run > max(owners.get(day, ""), after or "")}
+
     def last_day(self, feed: str, table: str) -> dt.date | None:
         days = list(self.owners(feed, table))
         return max(days) if days else None
@@ -144,7 +159,7 @@ class Commits:
         for feed in feeds:
             owner = self.owners(feed, tables[feed])
             for r in self._live(feed, tables[feed]):
-                if r[1] not in (READ, PURGED) and owner.get(r[0]) == r[5]:
+                if r[1] not in (READ, PURGED, RECOVERED) and owner.get(r[0]) == r[5]:
                     out.append((r[0], feed, r[1], r[2]))
         return out
 
@@ -193,12 +208,23 @@ class OdsStore:
 
     def create_tables(self, tables) -> str:
         """Create the given tables empty, replacing any content they have: one commit that
-        every reader honours. Returns the run id of the commit."""
+        every reader honours. Tables given by feed also have their columns declared. Returns the
+        run id of the commit."""
         run = new_run_id()
+        specs = [t for t in tables if isinstance(t, FeedSpec)]
+        declared = {s.target_table: declared_columns(s) for s in specs} | ({REJECT_TABLE: REJECT_SCHEMA.fields} if REJECT_TABLE in tables else {})
+        rows = [(table, i, f.name, f.dataType.simpleString(), not f.nullable) for table, fields in declared.items() for i, f in enumerate(fields)]
+        if rows:
+            frame = self.spark.createDataFrame(rows, "table_name string, place int, column_name string, data_type string, required boolean")
+            frame.coalesce(1).write.mode("overwrite").parquet(self.path("_declared", f"run={run}"))
         for table in tables:
-            self.commit_purge(run, table)
+            self.commit_purge(run, table.target_table if isinstance(table, FeedSpec) else table)
         return run
 
+    def read_declared(self, run: str) -> DataFrame:
+        """(table_name, place, column_name, data_type, required) as ``create_tables`` declared them."""
+        return self.spark.read.parquet(self.path("_declared", f"run={run}"))
+
     # ------------------------------------------------------------------ dimensions
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -221,8 +247,9 @@ class OdsStore:
         schema = stored_schema(spec)
         if run is None:
             return self._empty(schema)
-        rows = self._dimension_rows(spec, [run]).where(F.col("kind") == "current")
-        return rows.select(*[f.name for f in schema.fields])
+        rows = self._dimension_rows(spec, [run]).where(F.col("kind") == "current").select(*schema.names)
+        # Later loads start from these rows, so they hold what retries before them recovered.
+        return self._with_recovered(rows, spec, self.commits().recovered(spec.name, spec.target_table, after=run))
 
     def read_expired(self, spec: FeedSpec) -> DataFrame:
         """Inactive rows of a dimension, each from the run that owns the day it was deactivated."""
@@ -275,7 +302,30 @@ class OdsStore:
             owned = [f"{r}|{d.isoformat()}" for d, r in owners.items()]
             df = df.where(F.concat_ws("|", F.col("run"), F.col("batch_day").cast("string")).isin(owned))
         cols = [f.name for f in schema.fields] + (["batch_day"] if with_day else [])
-        return df.select(*cols)
+        kept = self.commits().recovered(spec.name, spec.target_table)
+        return self._with_recovered(df.select(*cols), spec, {(r, d) for r, d in kept if before is None or d < before})
+
+    # ------------------------------------------------------------------ retried records
+    def read_recovered(self, spec: FeedSpec, kept: set[tuple[str, dt.date]]) -> DataFrame | None:
+        """Stored rows of the given retries, with the file_name, line_no and batch_day of their records."""
+        if not kept:
+            return None
+        place = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("batch_day", T.DateType())]
+        schema = T.StructType([*stored_schema(spec).fields, *place, T.StructField("run", T.StringType()), T.StructField("feed", T.StringType())])
+        base = self.path("_recovered")
+        df = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/run={r}/feed={spec.name}" for r in sorted({r for r, _ in kept})])
+        return df.where(F.concat_ws("|", "run", F.col("batch_day").cast("string")).isin([f"{r}|{d.isoformat()}" for r, d in kept])).drop("run", "feed")
+
+    def _with_recovered(self, rows: DataFrame, spec: FeedSpec, kept: set[tuple[str, dt.date]]) -> DataFrame:
+        more = self.read_recovered(spec, kept)
+        return rows if more is None else rows.unionByName(more.select(*rows.columns))
+
+    def write_recovered(self, run: str, spec: FeedSpec, rows: DataFrame) -> None:
+        """Store records that a retry recovered: they join their table and leave the reject log."""
+        path = self.path("_recovered", f"run={run}", f"feed={spec.name}")
+        rows.write.mode("overwrite").parquet(path)
+        days = self.spark.read.schema(rows.schema).parquet(path).groupBy("batch_day").count().collect()
+        self.commit(run, spec.name, [(r["batch_day"], RECOVERED, r["count"], None) for r in days], 0.0)
 
     def write_fact(self, run: str, spec: FeedSpec, rows: DataFrame) -> None:
         """Write a run's inserted fact rows, one folder per batch day."""
@@ -318,6 +368,14 @@ class OdsStore:
             df = self.spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/run={r}" for r in sorted(runs)])
             key = F.concat_ws("|", F.col("run"), F.col("feed"), F.col("batch_day").cast("string"))
             df = df.where(key.isin(owned))
+        kept = {f"{run}|{feed}|{day.isoformat()}" for feed in names for run, day in c.recovered(feed, "__none__")}
+        if kept:
+            base = self.path("_recovered")
+            place = "file_name string, line_no long, batch_day date, run string, feed string"
+            gone = self.spark.read.schema(place).option("basePath", base).parquet(*[f"{base}/run={r}" for r in sorted({k.partition('|')[0] for k in kept})])
+            gone = gone.where(F.concat_ws("|", "run", "feed", F.col("batch_day").cast("string")).isin(sorted(kept)))
+            gone = gone.select(F.col("feed").alias("lb_nom_flux"), F.col("file_name").alias("lb_nom_fichier"), F.col("line_no").alias("num_ligne_rejet"))
+            df = df.join(gone, gone.columns, "left_anti")
         cols = [f.name for f in REJECT_SCHEMA.fields] + (["batch_day"] if with_day else [])
         return df.select(*cols)
 

@@ -29,7 +29,7 @@ SPACE = 0x2581  # the visible space that starts a word in SentencePiece vocabula
 OWN_SPACE = 0x110000  # stands for that character when a text holds it itself
 LONGEST_PART = 48
 LEAST_CHANCE = 1e-7
-CHARS_AT_ONCE = 250_000
+CHARS_AT_ONCE = 400_000
 SLOTS = 1 << 18
 NOTHING, BEGINNING = -1, -2
 BASE = np.uint64(0x100000001B3)
@@ -155,8 +155,8 @@ class Lattice:
             after = before - char[node][:, None]
             logs = self.total[before] + scores[after, back - 1]
             most = logs.max(1, keepdims=True)
-            sums = np.cumsum(np.exp(logs - most), axis=1)
-            self.total[node] = most[:, 0] + np.log(sums[:, -1])
+            sums = np.cumsum(np.exp((logs - most).astype(np.float32)), axis=1)
+            self.total[node] = most[:, 0] + np.log(sums[:, -1].astype(float))
             self.upto[node, : len(back)] = np.where(sums >= sums[:, -1:], 1, sums / sums[:, -1:])
             self.log[node, : len(back)] = logs - self.total[node][:, None]
             self.piece[node, : len(back)] = pieces[after, back - 1]

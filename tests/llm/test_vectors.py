@@ -91,6 +91,17 @@ def test_nearest_against_brute_force(spark, vectors, monkeypatch):
     assert np.mean(hits) >= 0.9
 
 
+def test_recall_on_vectors_without_near_neighbours(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    rows = {r.vec_id: r.embedding for r in df.collect() if usable(r.embedding)}
+    ids, units = np.array(list(rows)), np.array(list(rows.values()), float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    for cell_rows in (20_000, 15):  # one rotation, and two
+        found = {(r.query_id, r.vec_id) for r in nearest.nearest(df, df.where("vec_id % 20 = 0"), cell_rows=cell_rows).collect()}
+        best = [(q, i) for q, u in zip(ids, units) if q % 20 == 0 for i in ids[np.argsort(-(units @ u))[:6]] if i != q]
+        assert np.mean([pair in found for pair in best]) >= 0.9
+
+
 def test_few_rows(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0], 0, None), (2, [1.0, 1.0], 0, None), (3, [-1.0, 0.0], 0, None)], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest.nearest(df, df.where("vec_id = 1")).orderBy("rank").collect()] == [(1, 1, 2), (1, 2, 3)]

@@ -107,8 +107,9 @@ def first_in_group(
     """Add, to every row, the ``order_cols`` of the first (or last) row of its group.
 
     Groups compare null-safe, so missing equals missing. The group's first row comes from an
-    aggregate of ``min(struct(order_cols))``, which is combined map-side before the shuffle, and
-    is joined back on the group columns; a ``row_number`` window would sort each group instead.
+    aggregate of ``min(struct(order_cols))``, which is combined map-side before the shuffle; a
+    ``row_number`` window would sort each group instead. Only groups of several rows are joined
+    back, and these are few as a rule, so that adaptive execution can leave the rows where they are.
     The hash as a second join key makes both sides shuffle for the join itself. Only then can
     adaptive execution split a hot group's rows over several tasks; it can't where the
     aggregate's own shuffle serves the join.
@@ -117,12 +118,13 @@ def first_in_group(
     # One struct column as the group key: struct equality treats null fields as equal, so the
     # grouping and the join are null-safe without a pair of join keys per column.
     keyed = df.withColumn("__g", F.struct(*[F.col(c) for c in group_cols]))
-    firsts = keyed.groupBy("__g").agg(pick(F.struct(*[F.col(c) for c in order_cols])).alias("__kept"))
+    firsts = keyed.groupBy("__g").agg(pick(F.struct(*[F.col(c) for c in order_cols])).alias("__kept"), F.count("*").alias("__n"))
+    firsts = firsts.where("__n > 1").drop("__n")
     hashed = F.xxhash64("__g")
     joined = keyed.withColumn("__h", hashed).join(firsts.withColumn("__h", hashed), ["__g", "__h"], "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        *[F.col(f"__kept.{c}").alias(f"{prefix}{c}") for c in order_cols],
+        *[F.coalesce(F.col(f"__kept.{c}"), F.col(c)).alias(f"{prefix}{c}") for c in order_cols],
     )
 
 

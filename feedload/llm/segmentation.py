@@ -14,9 +14,12 @@ of the row, so a text gets the same result in any batch, partition or retry.
 
 from __future__ import annotations
 
+import math
 import os
+import random
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,8 +30,6 @@ from pyspark.sql import functions as F
 
 SPACE = 0x2581  # the visible space that starts a word in SentencePiece vocabularies
 OWN_SPACE = 0x110000  # stands for that character when a text holds it itself
-LONGEST_PART = 48
-LEAST_CHANCE = 1e-7
 CHARS_AT_ONCE = 400_000
 SLOTS = 1 << 18
 NOTHING, BEGINNING = -1, -2
@@ -99,7 +100,7 @@ class Vocabulary:
 
     def decode(self, pieces) -> str:
         """The text of piece ids; the space that encoding puts in front is taken off."""
-        return b"".join([self.text[i] for i in pieces])[1:].decode("utf-8", "surrogatepass")
+        return b"".join(map(self.text.__getitem__, pieces))[1:].decode("utf-8", "surrogatepass")
 
 
 @lru_cache(maxsize=2)
@@ -108,106 +109,138 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 class Lattice:
-    """All segmentations of some words. Words are cut into parts of at most LONGEST_PART
-    characters, and no piece crosses a cut, so text without spaces stays affordable.
+    """All segmentations of some words. Words are cut into parts where no piece can cross, so a
+    segmentation of a word is any choice for each of its parts.
 
-    Nodes are the places between characters of a part; ``total`` is the log of the summed
-    weights of all ways from the part's start to a node. ``upto`` holds, for the last piece
-    before a node being 1, 2, ... characters long, the cumulative probability.
+    Nodes are the places between characters of a part. They are ordered by place and then by the
+    length of their part, longest first: the parts that reach a place stand next to each other.
+    For the last piece before a node being 1, 2, ... characters long, ``piece`` holds its id,
+    ``log`` its log-probability and ``upto`` the cumulative probability.
     """
 
     def __init__(self, vocab: Vocabulary, words: list[str]):
         self.vocab, width = vocab, vocab.longest
         size = np.array([len(w) for w in words]) + 1
-        at = np.cumsum(size) - size
+        first = np.cumsum(size) - size
         codes = np.frombuffer(("▁" + "▁".join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         codes[codes == SPACE] = OWN_SPACE
-        codes[at] = SPACE
-        self.parts = -(-size // LONGEST_PART)
-        self.first_part = np.cumsum(self.parts) - self.parts
-        k = np.arange(self.parts.sum()) - np.repeat(self.first_part, self.parts)
-        begin = np.repeat(at, self.parts) + k * LONGEST_PART
-        length = np.minimum(LONGEST_PART, np.repeat(at + size, self.parts) - begin)
-        left = np.repeat(begin + length, length) - np.arange(len(codes))
-        pieces = np.full((len(codes), width), NOTHING, np.int32)
-        scores = np.full((len(codes), width), -np.inf, np.float32)
-        at, state = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        codes[first] = SPACE
+        places = np.arange(len(codes))
+        left = np.repeat(first + size, size) - places
+        at, state, reach, edges = places, np.zeros(len(codes), np.uint64), np.ones(len(codes), np.int64), []
         for n in range(1, width + 1):
             state = state * BASE + codes[at + n - 1].astype(np.uint64) + np.uint64(1)
-            pieces[at, n - 1], scores[at, n - 1] = vocab.find(_mix(state))
-            goes_on = (left[at] > n) & (pieces[at, n - 1] != NOTHING)
+            ids, scores = vocab.find(_mix(state))
+            if n == 1:
+                lone = np.flatnonzero(ids < 0)
+                chars = codes[lone]
+                edges.append((lone, np.where(chars < 128, np.array(vocab.byte)[chars & 127], -chars), vocab.byte_score * (1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)), 1))
+            hit = ids >= 0
+            edges.append((at[hit], ids[hit], scores[hit], n))
+            reach[at[hit]] = n
+            goes_on = (left[at] > n) & (ids != NOTHING)
             at, state = at[goes_on], state[goes_on]
-        lone = np.flatnonzero(pieces[:, 0] < 0)
-        pieces[lone, 0] = np.where(codes[lone] < 128, np.array(vocab.byte)[codes[lone] & 127], -codes[lone])
-        scores[lone, 0] = vocab.byte_score * (1 + (codes[lone] > 0x7F) + (codes[lone] > 0x7FF) + (codes[lone] > 0xFFFF))
-
-        index = np.arange(len(begin))
-        self.start, self.end = begin + index, begin + index + length  # nodes: one more than characters
-        char = np.repeat(index, length + 1)  # node minus this: the character after it
-        self.total = np.zeros(len(codes) + len(begin))
-        self.upto = np.ones((len(self.total), width), np.float32)
-        self.log = np.full((len(self.total), width), -np.inf, np.float32)
-        self.piece = np.zeros((len(self.total), width), np.int32)
-        for t in range(1, length.max() + 1):
-            node = self.start[length >= t] + t
-            back = np.arange(1, min(t, width) + 1)
-            before = node[:, None] - back
-            after = before - char[node][:, None]
-            logs = self.total[before] + scores[after, back - 1]
-            most = logs.max(1, keepdims=True)
-            sums = np.cumsum(np.exp((logs - most).astype(np.float32)), axis=1)
-            self.total[node] = most[:, 0] + np.log(sums[:, -1].astype(float))
-            self.upto[node, : len(back)] = np.where(sums >= sums[:, -1:], 1, sums / sums[:, -1:])
-            self.log[node, : len(back)] = logs - self.total[node][:, None]
-            self.piece[node, : len(back)] = pieces[after, back - 1]
-
-    def sample(self, parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One segmentation for each listed part: all piece ids in order, ids and log-prob per part."""
-        count, logs = np.zeros(len(parts), np.int64), np.zeros(len(parts))
-        which, node, start, found = np.arange(len(parts)), self.end[parts], self.start[parts], []
+
+        starts = np.ones(len(codes), bool)
+        starts[1:] = np.maximum.accumulate(places + reach)[:-1] <= places[1:]
+        self.parts = np.add.reduceat(starts, first, dtype=np.int64)
+        self.first_part = np.cumsum(self.parts) - self.parts
+        begin, part = np.flatnonzero(starts), np.cumsum(starts) - 1
+        self.length = np.diff(begin, append=len(codes))
+        order = np.argsort(-self.length, kind="stable")
+        self.rank = np.empty(len(order), np.int64)
+        self.rank[order] = np.arange(len(order))
+        reaching = len(order) - np.searchsorted(self.length[order[::-1]], np.arange(self.length.max() + 1))
+        self.row = np.cumsum(reaching) - reaching
+        within, rank = places - begin[part], self.rank[part]
+
+        nodes = int(reaching.sum())
+        self.piece, logs = np.zeros((nodes, width), np.int32), np.full((width, nodes), -np.inf, np.float32)
+        for at, ids, scores, n in edges:
+            node = self.row[within[at] + n] + rank[at]
+            self.piece[:, n - 1][node], logs[n - 1][node] = ids, scores
+        total = np.zeros(nodes)  # log of the summed weights of all ways from the part's start to a node
+        for t in range(1, len(reaching)):
+            m, here = reaching[t], logs[: min(t, width), self.row[t] : self.row[t] + reaching[t]]
+            last = total[self.row[t - 1] : self.row[t - 1] + m]
+            for n in range(2, len(here) + 1):
+                here[n - 1] += total[self.row[t - n] : self.row[t - n] + m] - last
+            most = here.max(0)
+            whole = most + np.log(np.exp(here - most).sum(0))
+            here -= whole
+            total[self.row[t] : self.row[t] + m] = last + whole
+        self.log = np.ascontiguousarray(logs.T)
+        upto = np.cumsum(np.exp(logs, out=logs), axis=0, out=logs)
+        upto[:, reaching[0] :] /= upto[-1, reaching[0] :]
+        self.upto = np.ascontiguousarray(upto.T)
+
+    def sample(self, parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """One segmentation for each listed part: all piece ids in order; ids, log-probability and
+        the probability of all others per part."""
+        count, logs, others = np.zeros(len(parts), np.int64), np.zeros(len(parts)), np.zeros(len(parts))
+        which, place, rank, found = np.arange(len(parts)), self.length[parts], self.rank[parts], []
         while len(which):
+            node = self.row[place] + rank
             drawn = np.minimum(_uniform(keys).astype(np.float32), np.float32(1 - 2**-24))
-            n = (self.upto[node] > drawn[:, None]).argmax(1)
-            found.append((which, self.piece[node, n]))
+            n = (self.upto.take(node, 0) > drawn[:, None]).argmax(1)
+            edge = node * self.vocab.longest + n
+            found.append((which, self.piece.take(edge)))
             count[which] += 1
-            logs[which] += self.log[node, n]
-            node = node - n - 1
-            more = node > start
-            which, node, start, keys = which[more], node[more], start[more], keys[more] + STEP
+            log = self.log.take(edge)
+            other = -np.expm1(log, dtype=float)
+            near = np.flatnonzero((log > -1e-4) & (place > 1))  # almost certain: sum the small rest, which a difference would lose
+            chances = np.exp(self.log.take(node[near], 0), dtype=float)
+            chances[np.arange(len(near)), n[near]] = 0
+            other[near] = chances.sum(1)
+            others[which] += np.exp(logs[which]) * other
+            logs[which] += log
+            place = place - n - 1
+            more = np.flatnonzero(place)
+            which, place, rank, keys = which.take(more), place.take(more), rank.take(more), keys.take(more) + STEP
         last, out = np.cumsum(count) - 1, np.empty(count.sum(), np.int32)
         for back, (which, piece) in enumerate(found):
             out[last[which] - back] = piece
-        return out, count, logs
-
-    def _path(self, part: int, pieces: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """From the end of a part: each piece's length, and the log-probability from it on."""
-        sizes = np.where(pieces < 0, 1, self.vocab.length[pieces])[::-1]
-        logs = self.log[self.end[part] - np.cumsum(sizes) + sizes, sizes - 1].astype(float)
-        return sizes.tolist(), np.cumsum(logs[::-1])[::-1]
+        return out, count, logs, others
+
+    def _without(self, part: int, taken: list[np.ndarray]) -> tuple[list[dict[int, int]], np.ndarray]:
+        """The tree of the ``taken`` segmentations of a part, read from its end: for each of its nodes
+        the next nodes by piece length, and by piece length the probability of all that isn't taken.
+        It is summed from the ways left, not subtracted, so the rarest way keeps its probability."""
+        following, places = [{}], [int(self.length[part])]
+        for pieces in taken:
+            at = 0
+            for size in np.where(pieces < 0, 1, self.vocab.length[pieces])[::-1].tolist():
+                if size not in following[at]:
+                    following[at][size] = len(following)
+                    following.append({})
+                    places.append(places[at] - size)
+                at = following[at][size]
+        free = np.exp(self.log[self.row[places] + self.rank[part]], dtype=float)
+        for at in range(len(following) - 1, -1, -1):
+            for size, child in following[at].items():
+                free[at, size - 1] *= free[child].sum() if places[child] else 0
+        return following, free
 
     def sample_other(self, part: int, taken: list[np.ndarray], key: int) -> tuple[np.ndarray, float] | None:
         """A segmentation of a part that isn't one of ``taken``, or None if there is no other."""
-        node, log, found = int(self.end[part]), 0.0, []
-        rest = [self._path(part, pieces) for pieces in taken]
-        draws = np.random.default_rng(key)
-        while node > self.start[part]:
-            free = np.exp(self.log[node].astype(float))
-            for sizes, logs in rest:
-                free[sizes[len(found)] - 1] -= np.exp(logs[len(found)])
-            free[free < LEAST_CHANCE] = 0
-            upto = np.cumsum(free)
-            if not upto[-1]:
-                return None
-            take = min(int(np.searchsorted(upto, draws.random() * upto[-1], "right")), int(np.flatnonzero(free)[-1]))
-            rest = [r for r in rest if r[0][len(found)] == take + 1]
+        following, free = self._without(part, taken)
+        if not free[0].any():
+            return None
+        at, place, log, found, draws = 0, int(self.length[part]), 0.0, [], random.Random(key)
+        while place:
+            node = self.row[place] + self.rank[part]
+            chances = np.exp(self.log[node], dtype=float) if at is None else free[at]
+            upto = np.cumsum(chances)
+            take = min(int(np.searchsorted(upto, draws.random() * upto[-1], "right")), int(np.flatnonzero(chances)[-1]))
             found.append(self.piece[node, take])
-            log, node = log + float(self.log[node, take]), node - take - 1
+            log, place = log + float(self.log[node, take]), place - take - 1
+            at = None if at is None else following[at].get(take + 1)
         return np.array(found[::-1], np.int32), log
 
     def left(self, part: int, taken: list[np.ndarray]) -> float:
         """Log-probability of all segmentations of a part but the ``taken`` ones."""
-        rest = 1 - sum(float(np.exp(self._path(part, pieces)[1][0])) for pieces in taken)
-        return float(np.log(rest)) if rest > LEAST_CHANCE else -np.inf
+        rest = float(self._without(part, taken)[1][0].sum())
+        return math.log(rest) if rest else -math.inf
 
 
 def _perturbed(mass: np.ndarray, below: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -261,15 +294,15 @@ class Search:
         raise IndexError(part)
 
     def _add(self, r: int, at: np.ndarray, parent: np.ndarray | None) -> None:
-        ids, count, logs = self.lattice.sample(self.parts, self._keys(2 * r + 1))
+        ids, count, logs, others = self.lattice.sample(self.parts, self._keys(2 * r + 1))
         start = self._put(ids) + np.cumsum(count) - count
-        mass = np.full(len(self.parts), -np.inf)
         if parent is not None:
             old = [np.stack([p[i] for p in self.paths])[parent[self.text], np.arange(len(self.parts))] for i in range(3)]
             before = np.arange(len(self.parts)) < at[self.text]
             start, count, logs = (np.where(before, a, b) for a, b in zip(old, (start, count, logs)))
         self.paths.append((start, count, logs))
-        others = {}
+        with np.errstate(divide="ignore"):
+            mass = np.log(others)
         if parent is not None:
             made = []
             for text in np.flatnonzero(self.found[r] > -np.inf):
@@ -283,17 +316,13 @@ class Search:
                 start[part], count[part], logs[part] = self.size + sum(map(len, made)), len(other[0]), other[1]
                 made.append(other[0])
                 self.taken[r][part] = taken
-                others[part] = self.lattice.left(int(self.parts[part]), [*taken, other[0]])
+                mass[part] = self.lattice.left(int(self.parts[part]), [*taken, other[0]])
             self._put(np.concatenate([np.zeros(0, np.int32), *made]))
         # Subsets by first differing part; those below e^-60 of the whole text's probability can't matter.
         upto = np.cumsum(logs)
         same = upto - logs - (upto - logs)[self.first][self.text]
         live = np.flatnonzero((same > -60) & (np.arange(len(logs)) >= at[self.text]) & (self.found[r] > -np.inf)[self.text])
-        with np.errstate(divide="ignore"):
-            mass[live] = np.log(-np.expm1(np.minimum(logs[live], 0)))
-        for part, left in others.items():
-            mass[part] = left
-        live = live[mass[live] > np.log(LEAST_CHANCE)]
+        live = live[mass[live] > -np.inf]
         values = np.full(len(logs), -np.inf)
         values[live] = _perturbed(mass[live] + same[live], self.found[r][self.text[live]], self._keys(2 * r + 2)[live])
         self.values.append(values)
@@ -318,8 +347,9 @@ def _log_inclusion(x: float) -> float:
 def _encode(vocab: Vocabulary, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text's place, sample, ids, log-prob, log inclusion chance) for a few texts."""
     words = [t.split(" ") for t in texts]
-    distinct: dict[str, int] = {}
-    number = np.array([distinct.setdefault(w, len(distinct)) for ws in words for w in ws])
+    every = list(chain.from_iterable(words))
+    distinct = {w: i for i, w in enumerate(dict.fromkeys(every))}
+    number = np.fromiter(map(distinct.__getitem__, every), np.int64, len(every))
     lattice = Lattice(vocab, list(distinct))
     many = lattice.parts[number]
     parts = np.repeat(lattice.first_part[number], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
@@ -343,8 +373,8 @@ def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0) ->
     the log of its chance to be among the samples given the bound the search ended with; and
     restored, whether decoding gives back the very text. ``model_path`` names a SentencePiece
     model that every executor can open. A null text counts as empty, which is encoded as the
-    single leading space. Texts with fewer segmentations give fewer rows (what all others have
-    in common must be over LEAST_CHANCE of the probability). Repeated rows give equal samples.
+    single leading space. Texts with fewer segmentations give fewer rows. Repeated rows give equal
+    samples.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

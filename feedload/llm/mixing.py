@@ -18,6 +18,8 @@ from feedload.llm.staging import Staging
 
 FEATURES = 1 << 14
 LABELLED_ROWS = 20_000
+ROWS_OF_EACH = 1_000
+MOST_DOMAINS = 1_000
 ROUNDS = 20
 LEAST_MISS = 1e-3  # of the tokens of the whole mix
 
@@ -34,17 +36,22 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, labelled_rows: int = L
 
     ``labels`` has doc_id and domain; null domains are left out. The classifier is fitted on
     about ``labelled_rows`` of its rows, chosen by a hash of doc_id, and applied to all texts.
+    Of a rare domain more rows are taken, about ROWS_OF_EACH or all it has, and weigh less. The
+    domains are those with a labelled document; beyond MOST_DOMAINS, the most frequent ones.
     """
     docs, labels = docs.select("doc_id", "text"), labels.where("domain is not null").select("doc_id", "domain").dropDuplicates(["doc_id"])
-    share = labelled_rows / max(1, labels.count())
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    domains = sorted(r[0] for r in chosen.select("domain").distinct().limit(FEATURES).collect())
+    sizes = {r["domain"]: r["count"] for r in labels.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MOST_DOMAINS).collect()}
+    even = min(1.0, labelled_rows / max(1, sum(sizes.values())))
+    share = F.create_map(*[F.lit(x) for d, n in sizes.items() for x in (d, min(1.0, max(even, ROWS_OF_EACH / n)))] or [F.lit(""), F.lit(1.0)])
+    labels = labels.withColumn("_share", share[F.col("domain")])
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("_share") * (1 << 20)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    domains = sorted(r[0] for r in chosen.select("domain").distinct().collect())
     if len(domains) < 2:
         words = _features(docs).select("doc_id", "tokens")
         return words.withColumn("posterior", F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>")), domains
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = _features(docs.join(F.broadcast(chosen), "doc_id")).select("_features", number.cast("double").alias("label"))
-    model = LogisticRegression(featuresCol="_features", probabilityCol="_chances", maxIter=30, regParam=1e-3, family="multinomial").fit(sample)
+    sample = _features(docs.join(F.broadcast(chosen), "doc_id")).select("_features", number.cast("double").alias("label"), (even / F.col("_share")).alias("_weight"))
+    model = LogisticRegression(featuresCol="_features", probabilityCol="_chances", weightCol="_weight", maxIter=30, regParam=1e-3, family="multinomial").fit(sample)
     return model.transform(_features(docs)).select("doc_id", "tokens", vector_to_array("_chances").alias("posterior")), domains
 
 

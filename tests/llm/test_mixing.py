@@ -36,3 +36,14 @@ def test_domains_and_odd_rows(spark):
     assert all(r.domain == ("good" if r.doc_id % 4 else "toxic") for r in found if r.doc_id < 400)
     assert {r.rate for r in mixing.mix(docs, labels.limit(0), {"good": 1.0}).collect()} == {1.0}
     assert mixing.mix(docs.limit(0), labels, {"good": 1.0}).collect() == []
+
+
+def test_a_rare_domain_is_learned_from_all_its_labels(spark):
+    rng = random.Random(5)
+    common, rare = ["river", "stone", "light", "green"], ["ballad", "sonnet", "stanza", "green"]
+    rows = [(i, " ".join(rng.choices(rare if i % 200 == 0 else common, k=30)), "verse" if i % 200 == 0 else ("even", "odd")[i % 2]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found, domains = mixing.domain_posteriors(docs, docs, labelled_rows=40)
+    assert domains == ["even", "odd", "verse"]
+    likeliest = {r.doc_id: r.posterior.index(max(r.posterior)) for r in found.collect()}
+    assert sum((likeliest[i] == 2) == (d == "verse") for i, _, d in rows) >= 3990

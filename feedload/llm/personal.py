@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from feedload.llm.staging import Staging
 
 LABELERS = ("form", "known", "context")
 CONTEXT_CHARS = 32
+BLOCK_PIECES = 256
 EM_ROUNDS = 50
 
 
@@ -117,21 +119,40 @@ def _features(kind: Kind, gap: Column, found: Column) -> Column:
 
 
 def _spans(text: Column, rank: int) -> Column:
-    """Spans of one kind: start and end in characters, rank of the kind, features unless sure."""
+    """Spans of one kind: start and end in characters, rank of the kind, features unless sure.
+
+    ``aggregate`` copies what it has gathered at every step, so pieces are handled in blocks.
+    """
     kind = KINDS[rank]
     sure = F.lit(None).cast("string")
     span = lambda x, end: F.struct(
-        (end - F.length(x.found)).cast("long").alias("start"), F.lit(rank).alias("rank"), end.cast("long").alias("end"),
+        (end - F.length(x.found)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
         (sure if kind.sure else _features(kind, x.gap, x.found)).alias("features"),
     )
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,features:string>>")
+    after = lambda at, x: at + F.length(x.gap) + F.coalesce(F.length(x.found), F.lit(0))
 
     def step(s: Column, x: Column) -> Column:
-        end = s.at + F.length(x.gap) + F.coalesce(F.length(x.found), F.lit(0))
+        end = after(s.at, x)
         holds = x.found.isNotNull() & kind.holds(x.found)
         return F.struct(end.alias("at"), F.when(holds, F.concat(s.spans, F.array(span(x, end)))).otherwise(s.spans).alias("spans"))
 
-    return F.aggregate(_pieces(text, kind), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s.spans)
+    def cut(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK_PIECES))
+        return F.transform(firsts, lambda first: F.slice(pieces, first, F.lit(BLOCK_PIECES)))
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(F.slice(blocks, F.lit(1), F.size(blocks) - 1), lambda b: F.aggregate(b, F.lit(0).cast("long"), after))
+        starts = F.aggregate(lengths, F.array(F.lit(0).cast("long")), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))
+        found = lambda b, at: F.aggregate(b, F.struct(at.alias("at"), none.alias("spans")), step, lambda s: s.spans)
+        return F.flatten(F.zip_with(blocks, starts, found))
+
+    return _once(_once(_pieces(text, kind), cut), placed)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that it may name several times but that is computed only once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def proposed_spans(docs: DataFrame) -> DataFrame:
@@ -178,10 +199,10 @@ def _estimate(counts: dict[tuple[int, ...], float]) -> tuple[dict[tuple[int, ...
     return yes, right
 
 
-def train(proposed: DataFrame) -> SpanClassifier:
-    """Fit on the votes of all proposed spans. Without any, nothing beyond the sure spans counts."""
-    each = proposed.select(F.explode(F.filter("spans", lambda s: s.features.isNotNull())).alias("s"))
-    table = [(r[0], r[1]) for r in each.groupBy("s.features").count().collect()]
+def train(features: DataFrame) -> SpanClassifier:
+    """Fit on the features of all unsure spans, an array per text. Without any, only sure spans count."""
+    each = features.toDF("features").select(F.explode("features").alias("features"))
+    table = [(r[0], r[1]) for r in each.groupBy("features").count().collect()]
     parsed = [(f, f.split("|"), n) for f, n in table]
     chances, reliability = {}, {}
     for kind, rows in itertools.groupby(sorted(parsed, key=lambda x: x[1]), key=lambda x: x[1][0]):
@@ -213,7 +234,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null or empty text has none. Repeated rows stay repeated; other columns are ignored.
     """
     proposed = Staging(docs.sparkSession).keep(proposed_spans(docs))
-    model = train(proposed)
+    model = train(proposed.select(F.transform(F.filter("spans", lambda s: s.features.isNotNull()), lambda s: s.features)))
     kept = F.filter("spans", lambda s: s.features.isNull() | model.accepts(s.features))
     name = lambda s: F.element_at(F.array(*map(F.lit, NAMES)), s["rank"] + 1)
     return proposed.select(
@@ -228,7 +249,9 @@ def redact(docs: DataFrame) -> DataFrame:
     Kinds are replaced one after another, so what overlaps an earlier kind is gone with it. A
     null text stays null; all other columns stay as they are.
     """
-    model = train(Staging(docs.sparkSession).keep(proposed_spans(docs)))
+    unsure = lambda kind: F.filter(_pieces(F.coalesce("text", F.lit("")), kind), lambda x: x.found.isNotNull())
+    votes = lambda kind: F.transform(unsure(kind), lambda x: _features(kind, x.gap, x.found))
+    model = train(docs.select(F.concat(*[votes(k) for k in KINDS if not k.sure])))
 
     def cleaned(kind: Kind) -> Column:
         def part(x: Column) -> Column:

@@ -32,7 +32,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 def texts() -> list[str | None]:
     rng = random.Random(5)
     made = ["".join(rng.choice(PARTS) + rng.choice(["", " ", " ", "\n"]) for _ in range(rng.randint(1, 12))) for _ in range(400)]
-    return [None, "", "a" * 20_000, "1 " * 100_000, "1.2.3.4 " * 2000, "x@" + "y." * 5_000, *made]
+    return [None, "", "a" * 20_000, "1 " * 100_000, "1.2.3.4 " * 100_000, "x@" + "y." * 5_000, *made]
 
 
 def test_sure_spans_equal_plain_patterns(spark):

@@ -37,6 +37,26 @@ def test_load_plans_stay_in_the_jvm(spark, small, tmp_path):
             assert bad not in plan, (spec.name, bad)
 
 
+def test_a_load_checks_its_records_once(spark, small, tmp_path):
+    """The landed table is read for the groups of equal records and for the records themselves."""
+    days, kept = [dt.date(2024, 3, d) for d in range(4, 14)], []
+
+    def keep(df):
+        kept.append(_plan(df).count("FileScan parquet"))
+        df.write.parquet(f"{tmp_path}/{len(kept)}")
+        return spark.read.parquet(f"{tmp_path}/{len(kept)}")
+
+    store = OdsStore(spark, f"{tmp_path}/store")
+    out = classify_batch(store, VENTE, read_feed_table(spark, small, VENTE, days), days, keep=keep)
+    assert kept[0] == 2 and "feed_sale" not in _plan(out)
+
+
+def test_groups_of_equal_rows_travel_without_their_values(spark):
+    rows = spark.range(9).selectExpr("'f' AS file_name", "id AS line_no", "repeat(id, 9) AS long_text")
+    right = first_in_group(rows, ["long_text"])._jdf.queryExecution().optimizedPlan().children().apply(0).children().apply(1)
+    assert "long_text" not in right.output().mkString() and "struct(long_text" not in right.toString()
+
+
 def test_hot_groups_and_hot_parents_are_split(spark):
     """A third of the rows share a key; adaptive execution splits them in every join of a load."""
     settings = {

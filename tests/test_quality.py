@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import day, file_of, landed
 from feedload.operators.integrity import mark_key_conflicts
-from feedload.operators.quality import clean_feed, split_duplicates
+from feedload.operators.quality import clean_feed, first_in_group, split_duplicates
 from feedload.retail import CATEGORIE, CLIENT, TYPE_CLIENT, VENTE
 
 
@@ -92,3 +92,9 @@ def test_hot_duplicate_group_gives_the_same_result(spark):
     ).first()
     assert (agg.dups, agg.kept, agg.targets) == (4999, 51, 51)
     assert out.where(F.col("line_no") == 4000).first().kept_line_no == 1
+
+
+def test_rows_with_nulls_in_other_places_are_no_copies(spark):
+    rows = [("f", 1, "a", None), ("f", 2, None, "a"), ("f", 3, None, None), ("f", 4, None, "a"), ("f", 5, "", "a")]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, x string, y string")
+    assert sorted((r.line_no, r.kept_line_no) for r in first_in_group(df, ["x", "y"]).collect()) == [(1, 1), (2, 2), (3, 3), (4, 2), (5, 5)]

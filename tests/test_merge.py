@@ -10,7 +10,9 @@ import pytest
 
 from builders import day
 from feedload.operators import merge
+from feedload.operators.integrity import check_foreign_keys
 from feedload.retail import SOUS_CATEGORIE, VENTE
+from feedload.spec import ForeignKey
 
 AT = dt.datetime(2024, 3, 4)
 
@@ -73,3 +75,14 @@ def test_the_version_valid_at_a_time(spark):
     versions = spark.createDataFrame([("a", 2, "first"), ("a", 6, "second"), ("c", 1, "other")], "key string, since int, name string")
     found = merge.with_version_of(times, versions, {"k": "key"}, "t", "since", ["name"]).collect()
     assert sorted(map(tuple, found), key=str) == sorted([("a", 1, None), ("a", 2, "first"), ("a", 5, "first"), ("a", 9, "second"), ("b", 9, None), (None, 9, None)], key=str)
+
+
+def test_keys_checked_by_their_missing_parents_alone_fail_alike(spark):
+    """P1 comes on day 4, P2 on day 6 and P3 never; some records have no value, no day or a reason already."""
+    parents = spark.createDataFrame([("P1", day(4)), ("P2", day(6))], "__pk string, __first_day date")
+    rows = [(p, d, reason) for p in ("P1", "P2", "P3", None) for d in (day(5), day(6), None) for reason in (None, "NULL_VALUE")]
+    records = spark.createDataFrame(rows, "parent string, batch_day date, reason string")
+    keys, kept = (ForeignKey("parent", "P", "id"),), []
+    keep = lambda df: kept.append(sorted(r[0] for r in df.collect())) or df
+    result = lambda **how: sorted(map(str, check_foreign_keys(records, keys, {"P": parents}, **how).collect()))
+    assert result(keep=keep) == result() and kept == [["P2", "P3"]]

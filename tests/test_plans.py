@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from feedload.operators.integrity import check_foreign_keys, parent_first_days
 from feedload.operators.quality import first_in_group
 from feedload.plans.load import classify_batch
 from feedload.retail import CLIENT, VENTE
+from feedload.session import shuffles_removed
 from feedload.sources.feeds import read_feed_table
-from feedload.sources.store import OdsStore
+from feedload.sources.store import OdsStore, Scratch
 from feedload.spec import ForeignKey
 
 
@@ -51,6 +53,40 @@ def test_a_load_checks_its_records_once(spark, small, tmp_path):
     assert kept[0] == 2 and "feed_sale" not in _plan(out)
 
 
+def test_records_stay_where_they_are_while_a_load_checks_them(spark, small, tmp_path):
+    """Only equal records, missing parents and repeated keys travel, even if Spark broadcasts nothing by itself."""
+    days, plans, scratch = [dt.date(2024, 3, d) for d in range(4, 14)], [], Scratch(spark, f"{tmp_path}/scratch")
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in settings}
+
+    def keep(df):
+        plans.append(_plan(df))
+        return scratch.keep_few(df)
+
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        records = read_feed_table(spark, small, VENTE, days)
+        out = classify_batch(OdsStore(spark, f"{tmp_path}/store"), VENTE, records, days, keep=keep, keep_few=scratch.keep_few)
+        for plan in (plans[0], _plan(out)):
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_shuffle_files_go_with_their_job(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size())}
+    before = files()
+    with shuffles_removed(spark):
+        spark.range(1000).groupBy(F.col("id") % 7).count().write.format("noop").mode("overwrite").save()
+    end = time.monotonic() + 20
+    while (left := [f for f in files() - before if f.startswith("shuffle_")]) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_groups_of_equal_rows_travel_without_their_values(spark):
     rows = spark.range(9).selectExpr("'f' AS file_name", "id AS line_no", "repeat(id, 9) AS long_text")
     right = first_in_group(rows, ["long_text"])._jdf.queryExecution().optimizedPlan().children().apply(0).children().apply(1)

@@ -15,6 +15,7 @@ from feedload.operators.quality import (
     clean_feed,
     conform_to_schema,
     normalize_missing,
+    row_hashes,
     split_duplicates,
     split_nulls,
     typed_name,
@@ -94,7 +95,9 @@ def sales_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Within each sales batch day, the first of every group of identical records is kept and
     every other copy points at it. Fields compare as normalised text, missing equal to missing."""
     rec = normalize_missing(read_feed_table(spark, folder, VENTE), VENTE)
-    out = split_duplicates(rec, VENTE.field_names)
+    # The result names records only, so 128 bits of hash stand for their values on the way.
+    rec = rec.select(FILE_NAME, LINE_NO, BATCH_DAY, *row_hashes(VENTE.field_names))
+    out = split_duplicates(rec, ["a", "b"])
     return out.select(FILE_NAME, LINE_NO, "is_duplicate", "kept_file_name", "kept_line_no")
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from feedload.jobs import cleaning, merging
 from feedload.operators.integrity import check_foreign_keys, parent_first_days
 from feedload.operators.quality import first_in_group
 from feedload.plans.load import classify_batch
-from feedload.retail import CLIENT, VENTE
+from feedload.retail import CATEGORIE, CLIENT, VENTE
 from feedload.session import shuffles_removed
+from feedload.sources.delimited import read_delimited_feed
 from feedload.sources.feeds import read_feed_table
 from feedload.sources.store import OdsStore, Scratch
 from feedload.spec import ForeignKey
@@ -53,26 +56,37 @@ def test_a_load_checks_its_records_once(spark, small, tmp_path):
     assert kept[0] == 2 and "feed_sale" not in _plan(out)
 
 
-def test_records_stay_where_they_are_while_a_load_checks_them(spark, small, tmp_path):
-    """Only equal records, missing parents and repeated keys travel, even if Spark broadcasts nothing by itself."""
-    days, plans, scratch = [dt.date(2024, 3, d) for d in range(4, 14)], [], Scratch(spark, f"{tmp_path}/scratch")
+@pytest.fixture()
+def no_broadcast(spark):
+    """Spark broadcasts nothing by itself, as with large tables."""
     settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in settings}
+    for k in settings:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_records_stay_where_they_are_while_a_load_checks_them(spark, small, tmp_path, no_broadcast):
+    """Only equal records, missing parents and repeated keys travel, even with large tables."""
+    days, plans, scratch = [dt.date(2024, 3, d) for d in range(4, 14)], [], Scratch(spark, f"{tmp_path}/scratch")
 
     def keep(df):
         plans.append(_plan(df))
         return scratch.keep_few(df)
 
-    try:
-        for k in settings:
-            spark.conf.set(k, "-1")
-        records = read_feed_table(spark, small, VENTE, days)
-        out = classify_batch(OdsStore(spark, f"{tmp_path}/store"), VENTE, records, days, keep=keep, keep_few=scratch.keep_few)
-        for plan in (plans[0], _plan(out)):
-            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    records = read_feed_table(spark, small, VENTE, days)
+    out = classify_batch(OdsStore(spark, f"{tmp_path}/store"), VENTE, records, days, keep=keep, keep_few=scratch.keep_few)
+    for plan in (plans[0], _plan(out)):
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no_broadcast):
+    node = cleaning.sales_duplicate_groups(spark, small)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert not [f for f in VENTE.field_names if f in node.children().apply(0).output().mkString(",")]
 
 
 def test_shuffle_files_go_with_their_job(spark):

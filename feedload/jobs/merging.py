@@ -35,7 +35,7 @@ from feedload.operators.quality import REASON, clean_feed, first_in_group, is_ke
 from feedload.retail import CLIENT, PRODUIT, SOUS_CATEGORIE, VENTE
 from feedload.sources.feeds import read_feed_table
 from feedload.sources.sinks import append_batches
-from feedload.sources.store import stored_columns
+from feedload.sources.store import Scratch, stored_columns
 from feedload.spec import BATCH_DAY, BL_LIGNE_ACTIVE, FILE_NAME, KEY_CONFLICT, LINE_NO, NEW, SKIPPED
 
 
@@ -194,12 +194,14 @@ def products_with_parent(spark: SparkSession, folder: str) -> DataFrame:
 def sales_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean sales line with the first parent it fails: PRODUIT, else CLIENT, else null."""
     store = full_store(spark, folder, PRODUIT, CLIENT)
-    cleaned = clean_feed(read_feed_table(spark, folder, VENTE), VENTE).where(F.col(REASON).isNull())
+    scratch = Scratch(spark, fresh_store(spark, "parents").path("_scratch"))
+    cleaned = clean_feed(read_feed_table(spark, folder, VENTE), VENTE, keep=scratch.keep_few).where(F.col(REASON).isNull())
+    cleaned = scratch.keep(cleaned.select(FILE_NAME, LINE_NO, BATCH_DAY, REASON, *[fk.column for fk in VENTE.foreign_keys]))
     parents = {
         "PRODUIT": parent_first_days(store.read_dimension(PRODUIT), "cd_produit"),
         "CLIENT": parent_first_days(store.read_dimension(CLIENT), "id_client"),
     }
-    checked = check_foreign_keys(cleaned, VENTE.foreign_keys, parents)
+    checked = check_foreign_keys(cleaned, VENTE.foreign_keys, parents, scratch.keep_few)
     return checked.select(FILE_NAME, LINE_NO, F.col(ORPHAN_PARENT).alias("failed_parent"))
 
 

@@ -82,6 +82,11 @@ def test_records_stay_where_they_are_while_a_load_checks_them(spark, small, tmp_
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_sale_lines_stay_where_they_are_while_their_parents_are_checked(spark, small, no_broadcast):
+    plan = _plan(merging.sales_parent_check(spark, small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no_broadcast):
     node = cleaning.sales_duplicate_groups(spark, small)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Join":

@@ -94,6 +94,16 @@ def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no
     assert not [f for f in VENTE.field_names if f in node.children().apply(0).output().mkString(",")]
 
 
+def test_records_of_files_stay_where_they_are_for_their_number(spark, tmp_path, no_broadcast):
+    """A category file made up for the test."""
+    day = tmp_path / "data" / "20240304"
+    day.mkdir(parents=True)
+    (day / "RTL_20240304_CATEGORIE_000.csv").write_text("CD_CATEGORIE|LB_CATEGORIE\nK|A\nL|B\n")
+    found = read_delimited_feed(spark, str(tmp_path), CATEGORIE, ["2024-03-04"], f"{tmp_path}/scan")
+    assert [(r.line_no, r.cd_categorie) for r in found.orderBy("line_no").collect()] == [(1, "K"), (2, "L")]
+    assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
+
+
 def test_shuffle_files_go_with_their_job(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size())}

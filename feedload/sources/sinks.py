@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from feedload.sources.store import PACKED
+
 
 def append_batches(rows: DataFrame, path: str, columns: Sequence[str], partition_by: str) -> None:
     """Append ``rows`` by column name; partitions of ``partition_by`` present in ``rows`` are
@@ -23,6 +25,7 @@ def append_batches(rows: DataFrame, path: str, columns: Sequence[str], partition
         rows.select(*columns, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**PACKED)
         .partitionBy(partition_by)
         .parquet(path)
     )

@@ -5,12 +5,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from builders import day, file_of, landed, write_landed
 from feedload.operators.quality import clean_feed
 from feedload.operators.rejects import reject_records
 from feedload.plans.load import load_feeds
-from feedload.retail import CATEGORIE, PRODUIT, TYPE_CLIENT
+from feedload.retail import CATEGORIE, PRODUIT, SOUS_CATEGORIE, TYPE_CLIENT
 from feedload.sources.sinks import append_batches
 from feedload.sources.store import READ, REJECT_TABLE, OdsStore, new_run_id
 
@@ -56,3 +57,21 @@ def test_append_binds_by_name_and_a_retry_replaces_its_batch(spark, tmp_path):
     append_batches(new, path, ["k", "v"], "batch_day")
     rows = sorted((r.k, r.v, r.batch_day.day) for r in spark.read.parquet(path).collect())
     assert rows == [("a", 1, 4), ("b", 2, 5)]
+
+
+def test_a_load_stores_typed_values_once_and_packed(spark, tmp_path):
+    """Kept records hold text alone, and reading them brings their typed values back."""
+    folder = str(tmp_path)
+    write_landed(spark, folder, SOUS_CATEGORIE, [(file_of(SOUS_CATEGORIE, day(4)), 1, day(4), "S", "s", "K")])
+    write_landed(spark, folder, CATEGORIE, [(file_of(CATEGORIE, day(4)), 1, day(4), "K", "k")])
+    write_landed(spark, folder, PRODUIT, [(file_of(PRODUIT, day(4)), 1, day(4), "P", "p", "1.50", "2", "S")])
+    store = OdsStore(spark, f"{folder}/ods")
+    load_feeds(spark, folder, store, feeds=[CATEGORIE, SOUS_CATEGORIE, PRODUIT])
+    store = OdsStore(spark, store.root)
+    kept = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/_staging/*/feed=PRODUIT")
+    assert "prix_achat_produit__typed" not in kept.columns
+    row = store.read_classified(PRODUIT).first()
+    assert (row.prix_achat_produit, row.prix_achat_produit__typed) == ("1.50", Decimal("1.5"))
+    assert store.read_current(PRODUIT).first().prix_achat_produit == Decimal("1.5")
+    files = [f.name for part in ("_staging", "ods_produit") for f in (tmp_path / "ods" / part).rglob("*.parquet")]
+    assert files and all(".zstd." in f for f in files)

@@ -15,7 +15,7 @@ from feedload.plans.load import classify_batch
 from feedload.retail import CATEGORIE, CLIENT, VENTE
 from feedload.session import shuffles_removed
 from feedload.sources.delimited import read_delimited_feed
-from feedload.sources.feeds import read_feed_table
+from feedload.sources.feeds import read_feed_table, spread
 from feedload.sources.store import OdsStore, Scratch
 from feedload.spec import ForeignKey
 
@@ -33,6 +33,13 @@ def test_day_filter_and_columns_reach_the_scan(spark, small):
     assert "id_client" in schema and "nom_client" not in schema and "extra_fields" not in schema
 
 
+def test_records_are_spread_only_from_few_partitions(spark):
+    """Tables of many files may yield a few partitions less than there are cores."""
+    rows, cores = spark.range(100), spark.sparkContext.defaultParallelism
+    assert "Exchange" not in _plan(spread(rows.coalesce(cores - 1)))
+    assert spread(rows.coalesce(1)).rdd.getNumPartitions() == cores
+
+
 def test_load_plans_stay_in_the_jvm(spark, small, tmp_path):
     store = OdsStore(spark, str(tmp_path))
     days = [dt.date(2024, 3, d) for d in range(4, 14)]

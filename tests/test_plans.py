@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedload.jobs import cleaning, merging
+from feedload.jobs.loading import row_changes
 from feedload.operators.integrity import check_foreign_keys, parent_first_days
 from feedload.operators.quality import first_in_group
 from feedload.plans.load import classify_batch
@@ -40,6 +41,17 @@ def test_records_are_spread_only_from_few_partitions(spark):
     assert spread(rows.coalesce(1)).rdd.getNumPartitions() == cores
 
 
+def test_tables_are_compared_without_moving_their_values(spark):
+    rows = spark.createDataFrame([("x", None), ("x", None), (None, "x"), ("y", "z")], "p string, q string")
+    found = row_changes(rows, rows.where("p = 'x'").limit(1).union(spark.createDataFrame([("n", "n")], rows.schema)))
+    assert tuple(found.first()) == (4, 2, 3, 1)
+    node = found._jdf.queryExecution().optimizedPlan().children().apply(0)
+    while node.nodeName() != "Aggregate":
+        node = node.children().apply(0)
+    keys = node.groupingExpressions()
+    assert {keys.apply(i).dataType().simpleString() for i in range(keys.size())} == {"bigint"}
+
+
 def test_load_plans_stay_in_the_jvm(spark, small, tmp_path):
     store = OdsStore(spark, str(tmp_path))
     days = [dt.date(2024, 3, d) for d in range(4, 14)]

@@ -8,11 +8,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from builders import day, file_of, write_landed
 from feedload.jobs import cleaning, merging
 from feedload.jobs.loading import row_changes
 from feedload.operators.integrity import check_foreign_keys, parent_first_days
 from feedload.operators.quality import first_in_group
-from feedload.plans.load import classify_batch
+from feedload.plans.load import classify_batch, load_feeds
 from feedload.retail import CATEGORIE, CLIENT, VENTE
 from feedload.session import shuffles_removed
 from feedload.sources.delimited import read_delimited_feed
@@ -123,6 +124,16 @@ def test_records_of_files_stay_where_they_are_for_their_number(spark, tmp_path,
     assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
 
 
+def test_a_dimension_as_of_a_day_needs_no_shuffle(spark, tmp_path):
+    """A label made up for the test, changed on days 5 and 6."""
+    rows = [(file_of(CATEGORIE, day(d)), n, day(d), k, f"{k}{d}") for d, keys in ((4, "KL"), (5, "K"), (6, "KM")) for n, k in enumerate(keys, 1)]
+    write_landed(spark, str(tmp_path), CATEGORIE, rows)
+    load_feeds(spark, str(tmp_path), f"{tmp_path}/ods", feeds=[CATEGORIE])
+    found = OdsStore(spark, f"{tmp_path}/ods").read_as_of(CATEGORIE, day(5))
+    assert "Exchange" not in _plan(found)
+    assert {(r.lb_categorie, r.bl_ligne_active) for r in found.collect()} == {("K4", 0), ("K5", 1), ("L4", 1)}
+
+
 def test_shuffle_files_go_with_their_job(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size())}

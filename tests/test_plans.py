@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import day, file_of, write_landed
-from feedload.jobs import cleaning, merging
+from feedload.jobs import cleaning, merging, sales
 from feedload.jobs.loading import row_changes
 from feedload.operators.integrity import check_foreign_keys, parent_first_days
 from feedload.operators.quality import first_in_group
@@ -107,6 +107,16 @@ def test_sale_lines_stay_where_they_are_while_their_parents_are_checked(spark, s
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_stored_sales_stay_where_they_are_while_corrections_are_sought(spark, small, no_broadcast):
+    node = sales.lost_corrections(spark, small)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    equal = node.children().apply(1)  # the stored lines that were sent again as they are
+    while equal.nodeName() != "Join":
+        equal = equal.children().apply(0)
+    assert "rightHint=(strategy=broadcast)" in equal.toString()
+
+
 def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no_broadcast):
     node = cleaning.sales_duplicate_groups(spark, small)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Join":

@@ -12,6 +12,7 @@ from builders import day, file_of, write_landed
 from feedload.jobs import cleaning, merging, sales
 from feedload.jobs.loading import row_changes
 from feedload.operators.integrity import check_foreign_keys, parent_first_days
+from feedload.operators.merge import with_version_of
 from feedload.operators.quality import first_in_group
 from feedload.plans.load import classify_batch, load_feeds
 from feedload.retail import CATEGORIE, CLIENT, VENTE
@@ -117,6 +118,14 @@ def test_stored_sales_stay_where_they_are_while_corrections_are_sought(spark, sm
     assert "rightHint=(strategy=broadcast)" in equal.toString()
 
 
+def test_rows_stay_where_they_are_while_few_keys_have_versions(spark, tmp_path, no_broadcast):
+    rows = spark.createDataFrame([("K", 2), ("K", 1), ("L", 1)], "k string, t int")
+    versions = spark.createDataFrame([("K", 1, "old"), ("K", 2, "new"), ("L", 2, "late")], "key string, since int, name string")
+    found = with_version_of(rows, versions, {"k": "key"}, "t", "since", ["name"], Scratch(spark, f"{tmp_path}/scratch").keep_few)
+    assert "BroadcastHashJoin" in _plan(found) and "hashpartitioning" not in _plan(found)
+    assert {(r.k, r.t, r.name) for r in found.collect()} == {("K", 2, "new"), ("K", 1, "old"), ("L", 1, None)}
+
+
 def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no_broadcast):
     node = cleaning.sales_duplicate_groups(spark, small)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Join":

@@ -149,17 +149,20 @@ def append_new_sales(spark: SparkSession, folder: str, day: dt.date = LAST_DAY)
     """Append the last day's new sales to a copy of the fact as it stood before, by column name
     and with the columns supplied in reverse order, retry the append once, and read it back."""
     store = full_store(spark, folder)
-    target = fresh_store(spark, "append").path("ods_vente")
+    fresh = fresh_store(spark, "append")
+    target, scratch = fresh.path("ods_vente"), Scratch(spark, fresh.path("_scratch"))
     cols = stored_columns(VENTE)
     before = store.read_fact(VENTE, before=day, with_day=True)
     append_batches(before, target, cols, BATCH_DAY)
     b = surviving_sales(spark, folder, day)
     stored = store.read_fact(VENTE, before=day).select(*VENTE.key)
     new = b.join(stored, list(VENTE.key), "left_anti")
-    stamped = add_audit_columns(new, VENTE).withColumn(BATCH_DAY, F.to_date("dt_insertion"))
+    # Found once, for both appends.
+    stamped = scratch.keep(add_audit_columns(new, VENTE).withColumn(BATCH_DAY, F.to_date("dt_insertion")))
     reversed_cols = stamped.select(*reversed(stamped.columns))
     append_batches(reversed_cols, target, cols, BATCH_DAY)
     append_batches(reversed_cols, target, cols, BATCH_DAY)
+    scratch.clear()
     return spark.read.parquet(target).select(*cols)
 
 

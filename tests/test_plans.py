@@ -126,6 +126,18 @@ def test_rows_stay_where_they_are_while_few_keys_have_versions(spark, tmp_path,
     assert {(r.k, r.t, r.name) for r in found.collect()} == {("K", 2, "new"), ("K", 1, "old"), ("L", 1, None)}
 
 
+def test_new_sales_are_found_once_for_an_append_and_its_retry(spark, small, monkeypatch):
+    plans, append = [], merging.append_batches
+
+    def seen(rows, *more):
+        plans.append(_plan(rows))
+        append(rows, *more)
+
+    monkeypatch.setattr(merging, "append_batches", seen)
+    merging.append_new_sales(spark, small)
+    assert len(plans) == 3 and not [p for p in plans if "Join" in p]
+
+
 def test_equal_sale_lines_are_found_without_moving_their_values(spark, small, no_broadcast):
     node = cleaning.sales_duplicate_groups(spark, small)._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Join":

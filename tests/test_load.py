@@ -5,6 +5,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ def test_orphans_name_their_value_and_keep_file_ordinals(spark, folder):
     assert _rows(store.read_dimension(SOUS_CATEGORIE), "cd_sous_categorie", "bl_ligne_active") == [("S1", 1)]
 
 
+def _runs(root, part):
+    """(run, feed) of all files in a part of a store."""
+    return {f.parts[-3:-1] for f in Path(root, part).rglob("*.parquet")}
+
+
 def _sales_setup(spark, folder):
     write_landed(spark, folder, CATEGORIE, [(file_of(CATEGORIE, day(4)), 1, day(4), "C", "c")])
     write_landed(spark, folder, SOUS_CATEGORIE, [(file_of(SOUS_CATEGORIE, day(4)), 1, day(4), "S", "s", "C")])
@@ -149,7 +155,7 @@ def test_a_stopped_load_resumes_to_the_same_result(spark, folder, stops):
             load_feeds(spark, folder, OdsStore(spark, root), on_step=hook)
             break
         except Stop:
-            continue
+            assert _runs(root, "_staging") <= _runs(root, "_commits")  # a stopped load leaves no records behind
     stopped = OdsStore(spark, root)
     for s in (CATEGORIE, CLIENT, PRODUIT, VENTE):
         assert _rows(stopped.read_table(s), *stopped.read_table(s).columns) == _rows(clean.read_table(s), *clean.read_table(s).columns)
